@@ -8,10 +8,13 @@ These are the entry points a scheduler calls; the logic lives in ``operators``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagetables.functions import urls
 from pagetables.operators import clean as clean_ops
+from pagetables.operators import extract, graph, pagination, reports
 from pagetables.operators import normalize as norm
-from pagetables.operators import reports
+from pagetables.session import materialize
 from pagetables.sources import tables
 
 
@@ -108,3 +111,61 @@ def top_tags_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tag_cooccurrence(_clean(spark, data_dir))
+
+
+# Pages: current fetches, extraction, links and chain walks
+
+def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed current available fetches with next_url, materialized once per job."""
+    cur = extract.current_parsed(tables.quote_pages(spark, data_dir))
+    return materialize(cur.withColumn("next_url", urls.absolute_url("url", "next_href")))
+
+
+def _walks(spark: SparkSession, data_dir: str, cur: DataFrame) -> DataFrame:
+    starts = tables.start_urls(spark, data_dir).select(F.col("url").alias("start_url"))
+    return pagination.follow_pagination(starts, cur.select("url", "next_url"))
+
+
+def latest_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.latest_page_fetch(tables.quote_pages(spark, data_dir))
+
+
+def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.page_lookup(tables.start_urls(spark, data_dir),
+                               tables.quote_pages(spark, data_dir))
+
+
+def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_records(
+        extract.current_parsed(tables.quote_pages(spark, data_dir)))
+
+
+def next_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.next_links(extract.current_parsed(tables.quote_pages(spark, data_dir)))
+
+
+def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _walks(spark, data_dir, _current_pages(spark, data_dir))
+
+
+def chain_walk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = _current_pages(spark, data_dir)
+    starts = tables.start_urls(spark, data_dir).select(F.col("url").alias("start_url"))
+    fetches = extract.latest(extract.with_available(tables.quote_pages(spark, data_dir)))
+    return pagination.walk_summary(starts, _walks(spark, data_dir, cur), cur, fetches)
+
+
+def page_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = _current_pages(spark, data_dir)
+    return pagination.page_record_counts(_walks(spark, data_dir, cur), cur)
+
+
+def unreached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = _current_pages(spark, data_dir)
+    return pagination.unreached_pages(cur, _walks(spark, data_dir, cur))
+
+
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = tables.quote_pages(spark, data_dir)
+    links = extract.next_links(extract.current_parsed(pages))
+    return graph.link_components(pages.select("url"), links)
