@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions import urls
 from pagetables.operators import clean as clean_ops
-from pagetables.operators import extract, graph, pagination, reports
+from pagetables.operators import extract, graph, pagination, reports, runs
 from pagetables.operators import normalize as norm
 from pagetables.session import materialize
 from pagetables.sources import tables
@@ -169,3 +169,32 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.quote_pages(spark, data_dir)
     links = extract.next_links(extract.current_parsed(pages))
     return graph.link_components(pages.select("url"), links)
+
+
+# Scrape runs and the crawl log
+
+def run_timings_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_timings_from_log(tables.crawl_log(spark, data_dir))
+
+
+def fetch_failures_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.fetch_failures_by_url(tables.crawl_log(spark, data_dir))
+
+
+def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_outcome_summary(tables.scrape_runs(spark, data_dir))
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_reconciliation(tables.scrape_runs(spark, data_dir),
+                                   tables.crawl_log(spark, data_dir),
+                                   tables.raw_quotes(spark, data_dir))
+
+
+def stopped_run_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.stopped_run_resume_points(tables.scrape_runs(spark, data_dir),
+                                          tables.crawl_log(spark, data_dir))
+
+
+def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_diff(tables.scrape_runs(spark, data_dir), tables.raw_quotes(spark, data_dir))
