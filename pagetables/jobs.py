@@ -14,8 +14,10 @@ from pagetables.functions import urls
 from pagetables.operators import clean as clean_ops
 from pagetables.operators import extract, graph, pagination, reports, runs
 from pagetables.operators import normalize as norm
-from pagetables.session import materialize
-from pagetables.sources import tables
+from pagetables import schemas
+from pagetables.plans import flows
+from pagetables.session import materialize, scratch_path
+from pagetables.sources import csv_files, json_files, tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +200,79 @@ def stopped_run_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_diff(tables.scrape_runs(spark, data_dir), tables.raw_quotes(spark, data_dir))
+
+
+# Files, CSV, JSON and the catalog
+
+def bad_scrape_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return json_files.bad_files(tables.scrape_files(spark, data_dir))
+
+
+def scrape_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    recs = json_files.file_records(tables.scrape_files(spark, data_dir))
+    return recs.select("file_id", "record_index", "quote_text", "author", "tags", "page_number",
+                       "scraped_at")
+
+
+def union_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.union_raw_sources(tables.raw_quotes(spark, data_dir),
+                                   tables.scrape_files(spark, data_dir))
+
+
+def json_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = scratch_path(spark, "json_lines_roundtrip")
+    json_files.write_json_lines(tables.raw_quotes(spark, data_dir), path)
+    return json_files.read_json_lines(spark, path, schemas.RAW_QUOTES)
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = scratch_path(spark, "csv_roundtrip")
+    csv_files.write_csv(quotes_table(spark, data_dir), path)
+    return csv_files.read_csv(spark, path, schemas.QUOTES)
+
+
+def csv_export_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    exports = tables.csv_exports(spark, data_dir)
+    return flows.export_tables(exports.where(F.col("table_name") == "quotes"))["quotes"]
+
+
+def csv_export_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.csv_export_integrity(tables.csv_exports(spark, data_dir))
+
+
+def csv_exports_to_catalog(spark: SparkSession, data_dir: str,
+                           database: str = "export_load") -> DataFrame:
+    return flows.csv_exports_to_catalog(spark, tables.csv_exports(spark, data_dir), database)
+
+
+def replace_tables(spark: SparkSession, data_dir: str, database: str = "refresh") -> DataFrame:
+    return flows.replace_tables_twice(spark, tables.raw_quotes(spark, data_dir), database)
+
+
+def raw_quotes_to_tables(spark: SparkSession, data_dir: str,
+                         database: str = "raw_load") -> DataFrame:
+    return flows.raw_quotes_to_tables(spark, tables.raw_quotes(spark, data_dir), database)
+
+
+def reload_after_stop(spark: SparkSession, data_dir: str, database: str = "reload") -> DataFrame:
+    """The stopped load covers only the earliest run's rows and replaces quotes and authors."""
+    raw = tables.raw_quotes(spark, data_dir)
+    first_run = raw.agg(F.min("run_id").alias("run_id"))
+    stopped = raw.join(first_run, "run_id", "left_semi")
+    return flows.reload_after_stop(spark, raw, stopped, database, ["quotes", "authors"])
+
+
+def raw_files_to_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.raw_files_to_csv_tables(spark, tables.scrape_files(spark, data_dir),
+                                         scratch_path(spark, "raw_files_to_csv_tables"))
+
+
+def scrape_to_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.scrape_to_raw_json(spark, tables.quote_pages(spark, data_dir),
+                                    tables.start_urls(spark, data_dir),
+                                    scratch_path(spark, "scrape_to_raw_json"))
+
+
+def pages_to_tables(spark: SparkSession, data_dir: str, database: str = "page_load") -> DataFrame:
+    return flows.pages_to_tables(spark, tables.quote_pages(spark, data_dir),
+                                 tables.start_urls(spark, data_dir), database)

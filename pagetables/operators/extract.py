@@ -38,6 +38,11 @@ def parse_pages(pages: DataFrame, selectors: dict | None = None) -> DataFrame:
     cols = [c for c in pages.columns if c != "html"]
     schema = T.StructType([pages.schema[c] for c in cols] + PARSED_FIELDS)
     selectors = dict(selectors or {})
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        # Parsing is CPU-bound Python; a small input held in few splits would run on a few
+        # cores. Large inputs already have many splits and are parsed where they are read.
+        pages = pages.repartition(cores)
 
     def parse(batches):
         return html_blocks.parse_batches(batches, selectors)

@@ -1,10 +1,21 @@
 """Connected components of the next-link graph, taken as undirected.
 
-Uses the alternating large-star / small-star rounds of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (SoCC 2014). Each round is a grouped ``min`` and a join over the edge
-list, so no node's neighbour list is ever collected into one row; the rounds needed grow with
-the logarithm of the component size, not with its diameter. At the fixed point every
-component is a star around its smallest vertex, which is the component's label.
+Every page has at most one next link, so the graph is functional: each weakly connected
+component drains into exactly one sink, either a page without a usable next link or a single
+cycle. Components are therefore found by pointer doubling instead of label propagation,
+whose rounds would grow with the length of the longest chain:
+
+1. ``g_0(u)`` is u's successor (u itself at a sink); ``g_{k+1} = g_k . g_k``. The image of
+   ``g_k`` shrinks until it is exactly the set of sinks and cycle members, which is detected
+   when the image stops shrinking (then ``g_k`` permutes its own image).
+2. On those nodes, doubling a window minimum along the successor gives every cycle's least
+   member; the window has covered the whole cycle exactly when no minimum changes any more.
+3. The sink of ``u`` is the cycle minimum (or the sink itself) of ``g_k(u)``; a component is
+   all nodes with the same sink, labelled with its least URL.
+
+Each round is one self-join of the vertex-sized table plus a count, checkpointed to cut
+lineage; the number of rounds is logarithmic in the longest chain and the longest cycle.
+Strings compare in UTF-8 byte order.
 """
 
 from __future__ import annotations
@@ -15,53 +26,60 @@ from pyspark.sql import functions as F
 from pagetables.session import materialize
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return (edges.select("u", "v")
-            .unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-            .where(F.col("u") != F.col("v")).distinct())
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    # Link every strictly larger neighbour of u to the least vertex of u's neighbourhood.
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (e.where(F.col("v") > F.col("u")).join(m, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")))
-
+def _compose(g: DataFrame) -> DataFrame:
+    a, b = g.alias("a"), g.alias("b")
+    return (a.join(b, F.col("a.to") == F.col("b.node"))
+            .select(F.col("a.node").alias("node"), F.col("b.to").alias("to")))
 
-def _small_star(e: DataFrame) -> DataFrame:
-    # Link u and its smaller neighbours to the least of them.
-    down = e.where(F.col("v") < F.col("u"))
-    m = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return linked.unionByName(m.select("u", F.col("m").alias("v")))
 
+def functional_components(vertices: DataFrame, succ: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Weakly connected components of a graph with at most one successor per vertex.
 
-def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component, plus the component size.
-
-    ``vertices`` has ``v``; ``edges`` has ``(u, v)``. Returns ``(vertex, component, size)``.
+    ``vertices`` has ``node``; ``succ`` has ``(node, to)`` with unique ``node``, every ``to``
+    also a vertex. Returns ``(node, component, size)``; component is the least node.
     """
-    e = materialize(_both_ways(edges))
+    nodes = vertices.select("node").distinct()
+    g = materialize(nodes.join(succ, "node", "left")
+                    .select("node", F.coalesce("to", "node").alias("to")))
+    f = g
+    image = g.select("to").distinct().count()
+    for _ in range(max_rounds):
+        nxt = materialize(_compose(g))
+        nxt_image = nxt.select("to").distinct().count()
+        g = nxt
+        if nxt_image == image:
+            break
+        image = nxt_image
+    else:
+        raise RuntimeError("successor doubling did not converge")
+    # Sinks and cycle members, with their successor restricted to themselves.
+    core = g.select(F.col("to").alias("node")).distinct()
+    h = materialize(f.join(core, "node", "left_semi"))
+    low = materialize(h.select("node", F.least("node", "to").alias("low")))
     for _ in range(max_rounds):
-        nxt = materialize(_both_ways(_small_star(_both_ways(_large_star(e)))))
-        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count())
-        e = nxt
+        ahead = low.select(F.col("node").alias("to"), F.col("low").alias("ahead"))
+        grown = materialize(h.join(low, "node").join(ahead, "to")
+                            .select("node", F.least("low", "ahead").alias("low")))
+        changed = (grown.join(low.withColumnRenamed("low", "prev"), "node")
+                   .where(F.col("low") != F.col("prev")).limit(1).count())
+        low = grown
         if changed == 0:
             break
+        h = materialize(_compose(h))
     else:
-        raise RuntimeError("components did not converge")
-    label = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    labelled = (vertices.select(F.col("v").alias("vertex")).distinct()
-                .join(label.withColumnRenamed("u", "vertex"), "vertex", "left")
-                .select("vertex", F.coalesce("component", "vertex").alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("vertex", "component", "size")
+        raise RuntimeError("cycle minimum did not converge")
+    sink = (g.join(low.select(F.col("node").alias("to"), F.col("low").alias("sink")), "to")
+            .select("node", "sink"))
+    comp = sink.groupBy("sink").agg(F.min("node").alias("component"),
+                                    F.count(F.lit(1)).alias("size"))
+    return sink.join(comp, "sink").select("node", "component", "size")
 
 
 def link_components(page_urls: DataFrame, links: DataFrame) -> DataFrame:
     """Components of stored pages and their next links: ``(url, component, size)``."""
-    edges = (links.where(F.col("next_url").isNotNull())
-             .select(F.col("url").alias("u"), F.col("next_url").alias("v")))
-    vertices = (page_urls.select(F.col("url").alias("v"))
-                .unionByName(edges.select("v")).distinct())
-    return components(vertices, edges).select(F.col("vertex").alias("url"), "component", "size")
+    succ = (links.where(F.col("next_url").isNotNull())
+            .select(F.col("url").alias("node"), F.col("next_url").alias("to")))
+    vertices = (page_urls.select(F.col("url").alias("node"))
+                .unionByName(succ.select(F.col("to").alias("node"))))
+    return functional_components(vertices, succ).select(
+        F.col("node").alias("url"), "component", "size")

@@ -12,7 +12,7 @@ with skew splitting for hot tags.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,14 +66,34 @@ def quote_tags_table(clean: DataFrame, quotes: DataFrame, tags: DataFrame) -> Da
             .select("quote_id", "tag_id").distinct())
 
 
-@dataclass
 class Tables:
-    """The four normalized tables of one build."""
+    """The four normalized tables of one build, each built on first use.
 
-    quotes: DataFrame
-    authors: DataFrame
-    tags: DataFrame
-    quote_tags: DataFrame
+    The keyed records are materialized once and shared by the entity table and the bridge.
+    """
+
+    def __init__(self, clean: DataFrame):
+        self.clean = clean
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        return keyed_records(self.clean)
+
+    @cached_property
+    def quotes(self) -> DataFrame:
+        return quotes_from_keyed(self.keyed)
+
+    @cached_property
+    def authors(self) -> DataFrame:
+        return authors_table(self.clean)
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        return tags_table(self.clean)
+
+    @cached_property
+    def quote_tags(self) -> DataFrame:
+        return quote_tags_from_keyed(self.keyed, self.tags)
 
     def items(self):
         return [("quotes", self.quotes), ("authors", self.authors), ("tags", self.tags),
@@ -81,15 +101,8 @@ class Tables:
 
 
 def normalize(clean: DataFrame) -> Tables:
-    """Build all four tables from one cleaned frame; the keyed records are materialized once."""
-    keyed = keyed_records(clean)
-    tags = tags_table(clean)
-    return Tables(
-        quotes=quotes_from_keyed(keyed),
-        authors=authors_table(clean),
-        tags=tags,
-        quote_tags=quote_tags_from_keyed(keyed, tags),
-    )
+    """The four tables of one cleaned frame, built lazily and sharing the keyed records."""
+    return Tables(clean)
 
 
 def join_natural_key(records: DataFrame, quotes: DataFrame) -> DataFrame:
