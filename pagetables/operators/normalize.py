@@ -183,3 +183,24 @@ FROM (
   GROUP BY t.tag
 )
 """
+
+CSV_ROUNDTRIP_SQL = QUOTES_TABLE_SQL
+
+STORED_QUOTES_SQL = _CLEAN_CTE + """
+SELECT quote_id, quote_text, author, page_number, scraped_at, quote_length, word_count
+FROM quotes
+"""
+
+TABLE_ROW_COUNTS_SQL = _CLEAN_CTE + """
+SELECT 'quotes' AS table_name, count(*) AS row_count FROM quotes
+UNION ALL SELECT 'authors', count(DISTINCT author) FROM clean
+UNION ALL SELECT 'tags', count(*) FROM tags
+UNION ALL SELECT 'quote_tags', count(*) FROM quote_tags
+"""
+
+TABLE_KEY_COUNTS_SQL = _CLEAN_CTE + """
+SELECT 'quotes' AS table_name, count(*) AS row_count, count(*) AS distinct_keys FROM quotes
+UNION ALL SELECT 'authors', count(DISTINCT author), count(DISTINCT author) FROM clean
+UNION ALL SELECT 'tags', count(*), count(*) FROM tags
+UNION ALL SELECT 'quote_tags', count(*), count(*) FROM quote_tags
+"""
