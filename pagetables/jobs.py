@@ -18,6 +18,7 @@ from pagetables import schemas
 from pagetables.plans import flows
 from pagetables.session import materialize, scratch_path
 from pagetables.sources import csv_files, json_files, tables
+from pagetables.streaming import jobs as streaming_jobs
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,3 +277,41 @@ def scrape_to_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_tables(spark: SparkSession, data_dir: str, database: str = "page_load") -> DataFrame:
     return flows.pages_to_tables(spark, tables.quote_pages(spark, data_dir),
                                  tables.start_urls(spark, data_dir), database)
+
+
+# Streams: each run takes fresh checkpoint and output folders under the checkpoint root
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/checkpoint", f"{root}/output"
+
+
+def _table_files(data_dir: str, name: str) -> str:
+    """Glob over a table's Parquet file or folder, usable as a file-stream source."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+
+
+def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_clean_records(
+        spark, _table_files(data_dir, "raw_quotes"), *_stream_paths(spark, "stream_clean_records"))
+
+
+def stream_hourly_scrape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_hourly_scrape_counts(
+        spark, _table_files(data_dir, "raw_quotes"),
+        *_stream_paths(spark, "stream_hourly_scrape_counts"))
+
+
+def stream_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_ingest_lag(
+        spark, _table_files(data_dir, "raw_quotes"), *_stream_paths(spark, "stream_ingest_lag"))
+
+
+def stream_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_run_failures(
+        spark, _table_files(data_dir, "crawl_log"), *_stream_paths(spark, "stream_run_failures"))
+
+
+def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_page_extract(
+        spark, _table_files(data_dir, "quote_pages"), *_stream_paths(spark, "stream_page_extract"))

@@ -32,14 +32,17 @@ PARSED_FIELDS = [
 META = ["page_id", "url", "fetched_at", "http_status"]
 
 
-def parse_pages(pages: DataFrame, selectors: dict | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, selectors: dict | None = None, spread: bool = True) -> DataFrame:
     """Parse every fetch: page columns (html dropped) plus available, next_href, block_count,
-    blocks. ``selectors`` overrides the ``(tag, class)`` pairs of ``extract_page``."""
+    blocks. ``selectors`` overrides the ``(tag, class)`` pairs of ``extract_page``.
+
+    With ``spread``, an input held in fewer splits than there are cores is spread first.
+    """
     cols = [c for c in pages.columns if c != "html"]
     schema = T.StructType([pages.schema[c] for c in cols] + PARSED_FIELDS)
     selectors = dict(selectors or {})
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if spread and not pages.isStreaming and pages.rdd.getNumPartitions() < cores:
         # Parsing is CPU-bound Python; a small input held in few splits would run on a few
         # cores. Large inputs already have many splits and are parsed where they are read.
         pages = pages.repartition(cores)
