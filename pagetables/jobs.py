@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions import urls
 from pagetables.operators import clean as clean_ops
-from pagetables.operators import extract, graph, pagination, reports, runs
+from pagetables.operators import extract, graph, pagination, reports, runs, sketches, text_models
 from pagetables.operators import normalize as norm
 from pagetables import schemas
 from pagetables.plans import flows
@@ -315,3 +315,42 @@ def stream_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_jobs.stream_page_extract(
         spark, _table_files(data_dir, "quote_pages"), *_stream_paths(spark, "stream_page_extract"))
+
+
+# Sketches, incremental merge and text models
+
+def approx_authors_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_authors_per_run(tables.raw_quotes(spark, data_dir))
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_length_quantiles(_clean(spark, data_dir))
+
+
+def heavy_hitter_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_tags(tables.raw_quotes(spark, data_dir))
+
+
+def incremental_quote_upsert(spark: SparkSession, data_dir: str,
+                             database: str | None = None) -> DataFrame:
+    """Merge all runs into a fresh state (or into ``database``'s stored state when given)."""
+    db = database or "quote_upsert_" + scratch_path(spark, "u").rsplit("-", 1)[-1]
+    return flows.incremental_quote_upsert(spark, tables.raw_quotes(spark, data_dir),
+                                          tables.scrape_runs(spark, data_dir), db)
+
+
+def near_duplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_models.near_duplicate_pairs(quotes_table(spark, data_dir))
+
+
+def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_models.suggest_tags(_clean(spark, data_dir))
+
+
+def author_of_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = tables.raw_quotes(spark, data_dir)
+    return text_models.author_of_quote(raw, clean_ops.clean_records(raw))
+
+
+def quote_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_models.quote_topics(quotes_table(spark, data_dir))
