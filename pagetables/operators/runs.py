@@ -15,6 +15,8 @@ from pagetables.operators.clean import valid_key, with_trimmed_key
 PARSED_LINE = r"^Parsed (\d+) quotes from page (\d+)$"
 FINISHED_LINE = r"^Finished scraping\. Total quotes collected: (\d+)$"
 FETCHING_PREFIX = "Fetching: "
+PARSED_PREFIX = "Parsed "
+FINISHED_PREFIX = "Finished scraping. "
 FAILED_PREFIX = "Request failed for "
 GAVE_UP_PREFIX = "Giving up on "
 
@@ -97,8 +99,8 @@ def gave_up_url(message) -> F.Column:
 
 def fetch_failures_by_url(log: DataFrame) -> DataFrame:
     """Per URL with failure lines: failures, distinct runs among them, and give-up lines."""
-    lines = distinct_lines(log)
     msg = F.col("message")
+    lines = distinct_lines(log.where(msg.startswith(FAILED_PREFIX) | msg.startswith(GAVE_UP_PREFIX)))
     events = lines.select(
         "run_id",
         F.coalesce(failed_url(msg), gave_up_url(msg)).alias("url"),
@@ -147,7 +149,9 @@ FROM scrape_runs GROUP BY 1
 
 def run_reconciliation(runs: DataFrame, log: DataFrame, raw: DataFrame) -> DataFrame:
     """Per run: the logged total, the summed per-page counts, and the raw rows that landed."""
-    lines = distinct_lines(log.where(F.col("run_id").isNotNull()))
+    msg = F.col("message")
+    lines = distinct_lines(log.where(F.col("run_id").isNotNull() & (
+        msg.startswith(PARSED_PREFIX) | msg.startswith(FINISHED_PREFIX))))
     fl = F.col("first_line")
     claimed = lines.groupBy("run_id").agg(
         F.max(F.when(fl.rlike(FINISHED_LINE),
@@ -199,7 +203,8 @@ def stopped_run_resume_points(runs: DataFrame, log: DataFrame) -> DataFrame:
                .join(latest, "start_url")
                .where(F.col("run_id") == F.col("last.run_id"))
                .select("run_id", "start_url"))
-    lines = distinct_lines(log.join(stopped.select("run_id"), "run_id", "left_semi"))
+    lines = distinct_lines(log.where(F.col("message").startswith(PARSED_PREFIX))
+                           .join(stopped.select("run_id"), "run_id", "left_semi"))
     progress = lines.groupBy("run_id").agg(F.max(_parsed_p()).alias("pages_done"),
                                            F.sum(_parsed_n()).alias("quotes_done"))
     out = stopped.join(progress, "run_id", "left")
