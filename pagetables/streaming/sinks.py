@@ -38,6 +38,8 @@ def upsert_batch(path: str, keys: list[str], buckets: int = 64):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The micro-batch is read three times below; keep it instead of recomputing it.
+        batch = batch.persist()
         updates = batch.withColumn(BUCKET, _bucket(keys, buckets))
         schema = StructType(list(batch.schema.fields))
         touched = updates.select(BUCKET).distinct()
@@ -46,8 +48,10 @@ def upsert_batch(path: str, keys: list[str], buckets: int = 64):
                     .join(touched, BUCKET, "left_semi")
                     .join(updates.select(*keys), keys, "left_anti"))
         merged = materialize(existing.unionByName(updates))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+        # One writer per bucket: each touched bucket is replaced by one file, not one per task.
+        (merged.repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+        batch.unpersist()
 
     return write
 
