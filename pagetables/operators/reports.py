@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetables.operators.clean import KEY
-
 
 def count_rows(df: DataFrame, name: str = "quotes") -> DataFrame:
     """One row with the number of rows of ``df``."""

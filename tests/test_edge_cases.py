@@ -111,3 +111,13 @@ def test_missing_input_path_raises_and_leaves_tables(spark, scratch_dir):
         missing = spark.read.schema(schemas.RAW_QUOTES).parquet(f"{scratch_dir}/absent")
         flows.raw_quotes_to_tables(spark, missing, "edge_db")
     assert spark.table("edge_db.quotes").count() == 1
+
+
+def test_bridge_by_natural_key_join_equals_keyed_bridge(spark):
+    from conftest import sf_dir
+    from pagetables.sources import tables
+
+    c = clean.clean_records(tables.raw_quotes(spark, sf_dir("sf0.01")))
+    t = normalize.normalize(c)
+    by_join = normalize.quote_tags_table(c, t.quotes, t.tags)
+    assert sorted(map(tuple, by_join.collect())) == sorted(map(tuple, t.quote_tags.collect()))
