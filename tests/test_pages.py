@@ -1,7 +1,7 @@
 """Page extraction, links and chain walks.
 
-Parser semantics are checked on hand-written pages; the Spark jobs are checked against a
-brute-force walk in plain Python over the same tables.
+Parser semantics are checked on hand-written pages, made up for these tests; the Spark jobs
+are checked against a brute-force walk in plain Python over the same tables.
 """
 
 from collections import defaultdict
