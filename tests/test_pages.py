@@ -208,3 +208,41 @@ def test_latest_and_lookup_match_sql(spark):
     d = sf_dir("sf0.01")
     assert_same(jobs.latest_page_fetch(spark, d), duck(d), extract.LATEST_PAGE_FETCH_SQL)
     assert_same(jobs.page_lookup(spark, d), duck(d), extract.PAGE_LOOKUP_SQL)
+
+
+def _brute_scraped(d, cur, parsed, walks):
+    """Walked records in plain Python: (start_url, url, page_number, block_index, fields...)."""
+    rows = []
+    for s, (seq, _) in walks.items():
+        for i, u in enumerate(seq):
+            stamp = cur.loc[u, "fetched_at"].strftime("%Y-%m-%dT%H:%M:%S.%f")
+            for j, b in enumerate(parsed[u][1]):
+                rows.append((s, u, i + 1, j + 1, b["quote_text"], b["author"],
+                             tuple(b["tags"]), stamp))
+    return rows
+
+
+def test_scrape_to_raw_json(spark, brute):
+    d = sf_dir("sf0.01")
+    cur, parsed, walks = brute["sf0.01"]
+    got = sorted((r.start_url, r.url, r.page_number, r.block_index, r.quote_text, r.author,
+                  tuple(r.tags), r.scraped_at) for r in jobs.scrape_to_raw_json(spark, d).collect())
+    assert got == sorted(_brute_scraped(d, cur, parsed, walks))
+
+
+def test_pages_to_tables(spark, brute):
+    d = sf_dir("sf0.01")
+    cur, parsed, walks = brute["sf0.01"]
+    best = {}
+    for _, _, page_number, _, text, author, tags, stamp in _brute_scraped(d, cur, parsed, walks):
+        key = (text.strip(" "), author.strip(" "))
+        if not key[0] or not key[1]:
+            continue
+        cand = (page_number, stamp, tags)
+        if key not in best or cand < best[key]:
+            best[key] = cand
+    ordered = sorted(best, key=lambda k: (k[0].encode(), k[1].encode()))
+    want = sorted((i + 1, t, a, best[(t, a)][0], best[(t, a)][1], len(t), t.count(" ") + 1)
+                  for i, (t, a) in enumerate(ordered))
+    got = sorted(tuple(r) for r in jobs.pages_to_tables(spark, d, database="pages_test").collect())
+    assert got == want
