@@ -13,6 +13,8 @@ only documents that are still in different groups are compared with each other.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +56,7 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
     The table has the same size for any corpus. It only sets the order of the shingles, so two
     that share a slot cost time and no links.
     """
-    def count(batches):
+    def add_up(batches):
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -66,7 +68,7 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some])],
                                              names=["slot", "n"])
 
-    found = map_batches(texts.select("text"), count, "slot int, n long").groupBy("slot").agg(
+    found = map_batches(texts.select("text"), add_up, "slot int, n long").groupBy("slot").agg(
         F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[np.asarray(found["slot"])] = np.asarray(found["n"])
@@ -145,20 +147,11 @@ def index_documents(texts: DataFrame, words: int, percent: int) -> DataFrame:
                               "parity array<long>, keys array<long>"), "shingles")
 
 
-def _compare(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
-             percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of documents that are similar, by their whole sets."""
-    left = nodes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("p_a"))
-    right = nodes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("p_b"))
-    apart = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i]))
-                for i in range(PARITY_WORDS))
-    likely = stored(
-        pairs.join(left, "a").join(right, "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-        .select("a", "b"), "candidates")
+def _whole_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The shingles of the documents whose ids are ``wanted``.
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    A filter of fixed size on the ids keeps most other texts from being cut up and shuffled.
+    """
     slot = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1) + 1
     bits = np.zeros(1 << FILTER_BITS, bool)
     for bucket, some in (wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
@@ -180,15 +173,28 @@ def _compare(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
                      pa.array([t.tobytes() for t in found], pa.binary())],
                     names=["id", "content", "tokens"])
 
-    tokens = stored(map_batches(texts, sets, "id long, content long, tokens binary")
-                    .join(wanted.join(nodes.select("id", "content"), "id"), ["id", "content"])
-                    .dropDuplicates(["id"]).select("id", "tokens"), "tokens")
+    return stored(map_batches(texts, sets, "id long, content long, tokens binary")
+                  .join(wanted.join(nodes, "id").select("id", "content"), ["id", "content"])
+                  .dropDuplicates(["id"]).select("id", "tokens"), "tokens")
+
+
+def _compare(pairs: DataFrame, nodes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of documents that are similar, by their whole sets."""
+    left = nodes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("p_a"))
+    right = nodes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("p_b"))
+    apart = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i]))
+                for i in range(PARITY_WORDS))
+    likely = (pairs.join(left, "a").join(right, "b")
+              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+              .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+              .select("a", "b"))
 
     def similar(batches):
         for batch in batches:
             ok = []
-            for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(batch["x"], batch["y"]):
+                x = np.frombuffer(x.as_buffer(), np.uint64)
+                y = np.frombuffer(y.as_buffer(), np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
@@ -198,6 +204,43 @@ def _compare(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int,
     return stored(map_batches(both.select("a", "b", "x", "y"), similar, "a long, b long"), "links")
 
 
+def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
+                 percent: int) -> DataFrame:
+    """Compare documents under the same ``key`` until every link between groups is found.
+
+    In a round, one document under each key is compared with those of other groups. The first
+    is the one with the fewest rare shingles, which is nearest to the others, and then any. When a
+    round brings no groups together, all pairs that are still in different groups are compared.
+    """
+    spark = members.sparkSession
+    links = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    order, last = F.col("rare").cast("long"), False
+    for turn in count(1):
+        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+            "key", "id", "rare", F.coalesce("component", "id").alias("component"))
+        split = (placed.groupBy("key")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("key"))
+        apart = stored(placed.join(split, "key"), "split")
+        one = apart.select("key", F.col("id").alias("a"), F.col("component").alias("c"))
+        if not last:
+            one = apart.groupBy("key").agg(
+                F.min(F.struct(order.alias("order"), F.col("id").alias("a"),
+                               F.col("component").alias("c"))).alias("one")).select("key", "one.*")
+        pairs = apart.join(one, "key").where("component != c").select(
+            F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+        found = _compare(pairs, nodes, tokens, percent)
+        any_found = bool(found.take(1))
+        if any_found:
+            links = links.union(found)
+            groups = components(links)
+        if last:
+            return groups
+        last = not any_found
+        order = F.xxhash64("id", F.lit(turn))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Groups of documents that are linked by similar sets of word shingles.
@@ -222,26 +265,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     members = stored(keys.join(met, "key").distinct().join(nodes.select("content", "id"), "content")
                      .select("key", "id", "rare"), "members")
 
-    # The document with the fewest rare shingles is nearest to the others under a key.
-    middle = members.groupBy("key").agg(F.min(F.struct("rare", "id"))["id"].alias("a"))
-    tried = stored(members.join(middle, "key").where("id != a")
-                   .select("a", F.col("id").alias("b")).distinct(), "pairs")
-    links = _compare(texts, nodes, tried, words, percent)
-    groups = components(links)
-
-    placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "id", F.coalesce("component", "id").alias("component")))
-    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    apart = placed.join(split, "key")
-    left = stored(
-        apart.select("key", F.col("id").alias("a"), F.col("component").alias("c"))
-        .join(apart.select("key", F.col("id").alias("b"), F.col("component").alias("d")), "key")
-        .where("a < b and c != d").select("a", "b").distinct()
-        .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-              ["a", "b"], "left_anti"), "pairs")
-    if left.take(1):
-        groups = components(links.union(_compare(texts, nodes, left, words, percent)))
+    tokens = _whole_sets(texts, nodes, members.select("id").distinct(), words)
+    groups = _join_groups(members, nodes, tokens, percent)
 
     first = nodes.select("content", F.col("id").alias("node")).join(groups, "node", "left").select(
         "content", F.coalesce("component", "node").alias("component"))
