@@ -28,6 +28,7 @@ from pagetables.llm.token_ids import chunks
 COUNT_BITS = 19
 FILTER_BITS = 23
 PARITY_WORDS = 8
+PAIRS_A_MEMBER = 4
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
 
@@ -209,13 +210,14 @@ def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
     """Compare documents under the same ``key`` until every link between groups is found.
 
     In a round, one document under each key is compared with those of other groups. The first
-    is the one with the fewest rare shingles, which is nearest to the others, and then any. When a
-    round brings no groups together, all pairs that are still in different groups are compared.
+    is the one with the fewest rare shingles, which is nearest to the others, and then any. All
+    pairs that are still in different groups are compared when a round brings none together, or
+    when they are few enough for the number of documents under the keys.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
-    order, last = F.col("rare").cast("long"), False
+    order, last, total = F.col("rare").cast("long"), False, members.count()
     for turn in count(1):
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
             "key", "id", "rare", F.coalesce("component", "id").alias("component"))
@@ -223,6 +225,10 @@ def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
                  .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
         apart = stored(placed.join(split, "key"), "split")
+        if not last:
+            (pairs,) = apart.groupBy("key").count().agg(
+                F.sum(F.col("count").cast("double") ** 2 / 2)).first()
+            last = turn > 1 and (pairs or 0) <= PAIRS_A_MEMBER * total
         one = apart.select("key", F.col("id").alias("a"), F.col("component").alias("c"))
         if not last:
             one = apart.groupBy("key").agg(
