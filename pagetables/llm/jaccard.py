@@ -28,7 +28,7 @@ from pagetables.llm.token_ids import chunks
 COUNT_BITS = 19
 FILTER_BITS = 23
 PARITY_WORDS = 8
-PAIRS_A_MEMBER = 4
+PAIRS_A_MEMBER = 100
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
 
@@ -179,17 +179,20 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, words: in
                   .dropDuplicates(["id"]).select("id", "tokens"), "tokens")
 
 
-def _compare(pairs: DataFrame, nodes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of documents that are similar, by their whole sets."""
-    left = nodes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("p_a"))
-    right = nodes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("p_b"))
-    apart = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i]))
+def _may_be_similar(percent: int):
+    """What sizes and parities of two similar sets must meet; only sets that aren't fail it.
+
+    Kept beside the join of two documents under a key, it is part of the join's condition, so
+    pairs that fail never leave the join.
+    """
+    apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
                 for i in range(PARITY_WORDS))
-    likely = (pairs.join(left, "a").join(right, "b")
-              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-              .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-              .select("a", "b"))
+    return ((100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+            & (apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)))
 
+
+def _compare(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of documents that are similar, by their whole sets."""
     def similar(batches):
         for batch in batches:
             ok = []
@@ -200,7 +203,7 @@ def _compare(pairs: DataFrame, nodes: DataFrame, tokens: DataFrame, percent: int
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    both = (likely.join(tokens.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
+    both = (pairs.join(tokens.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
             .join(tokens.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a"))
     return stored(map_batches(both.select("a", "b", "x", "y"), similar, "a long, b long"), "links")
 
@@ -211,39 +214,44 @@ def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
 
     In a round, one document under each key is compared with those of other groups. The first
     is the one with the fewest rare shingles, which is nearest to the others, and then any. All
-    pairs that are still in different groups are compared when a round brings none together, or
-    when they are few enough for the number of documents under the keys.
+    pairs that are still in different groups are compared when a round finds few links, or when
+    they are few enough for the number of documents under the keys.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
     order, last, total = F.col("rare").cast("long"), False, members.count()
+    most = 0
     for turn in count(1):
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
             "key", "id", "rare", F.coalesce("component", "id").alias("component"))
         split = (placed.groupBy("key")
                  .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
-        apart = stored(placed.join(split, "key"), "split")
+        apart = stored(placed.join(split, "key").join(nodes.drop("content"), "id"), "split")
         if not last:
             (pairs,) = apart.groupBy("key").count().agg(
                 F.sum(F.col("count").cast("double") ** 2 / 2)).first()
             last = turn > 1 and (pairs or 0) <= PAIRS_A_MEMBER * total
-        one = apart.select("key", F.col("id").alias("a"), F.col("component").alias("c"))
+        one = apart
         if not last:
-            one = apart.groupBy("key").agg(
-                F.min(F.struct(order.alias("order"), F.col("id").alias("a"),
-                               F.col("component").alias("c"))).alias("one")).select("key", "one.*")
-        pairs = apart.join(one, "key").where("component != c").select(
-            F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        found = _compare(pairs, nodes, tokens, percent)
-        any_found = bool(found.take(1))
-        if any_found:
+            first = apart.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id"))["id"].alias("id"))
+            one = apart.join(first, ["key", "id"])
+        one = one.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"),
+                         F.col("n").alias("other_n"), F.col("parity").alias("other_parity"))
+        pairs = (apart.join(one, "key").where("component != other_component")
+                 .where(_may_be_similar(percent)).where("id < other" if last else "id != other")
+                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+                 .distinct())
+        found = _compare(pairs, tokens, percent)
+        n_found = found.count()
+        most = max(most, n_found)
+        if n_found:
             links = links.union(found)
             groups = components(links)
         if last:
             return groups
-        last = not any_found
+        last = n_found <= most // 10
         order = F.xxhash64("id", F.lit(turn))
 
 
