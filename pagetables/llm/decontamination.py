@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.llm.tasks import map_batches
-from pagetables.llm.text_hashes import Texts
+from pagetables.llm.text_hashes import Texts, distinct
 from pagetables.llm.token_ids import chunks
 
 Q = 8
@@ -113,30 +113,34 @@ class Passages:
         ends = np.cumsum(n)
         hit = np.repeat(low - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
         item, at = self.item[hit], np.repeat(at, n)
+        row = np.searchsorted(texts.offsets, at, "right") - 1
         # Bands are twice as wide as their distance, so k + 1 neighbouring diagonals share one.
-        # Places count from the start of the chunk, which keeps texts apart as well.
-        diagonal = at - self.place[hit] + int(self.sizes.max(initial=0))
-        step = self.edits[item] + 1
-        band = np.concatenate([diagonal // step, diagonal // step - 1])
-        keys, counts = np.unique(band * len(self.ids) + np.tile(item, 2), return_counts=True)
-        band, item = np.divmod(keys, max(1, len(self.ids)))
+        longest, step = int(self.sizes.max(initial=0)), self.edits[item] + 1
+        diagonal = at - texts.offsets[row] - self.place[hit] + longest
+        bands = int(np.diff(texts.offsets).max(initial=0)) + longest + 2
+        band = np.concatenate([diagonal // step, diagonal // step - 1]) + 1
+        keys = (np.tile(row, 2) * bands + band) * len(self.ids) + np.tile(item, 2)
+        # A place of the item counts once, however often a repetitive text has its q-gram.
+        places = longest + 1
+        keys, counts = np.unique(distinct(keys * places + np.tile(self.place[hit], 2)) // places,
+                                 return_counts=True)
+        keys, item = np.divmod(keys, max(1, len(self.ids)))
+        row, band = np.divmod(keys, bands)
         likely = np.flatnonzero(counts >= self.least[item])
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for b, i in zip(band[likely].tolist(), item[likely].tolist()):
+        for r, b, i in zip(row[likely].tolist(), band[likely].tolist(), item[likely].tolist()):
             k, m = int(self.edits[i]), int(self.sizes[i])
-            first = b * (k + 1) - int(self.sizes.max())
             pattern = self.texts.data[self.texts.offsets[i]:self.texts.offsets[i + 1]]
-            low, high = max(first - k, 0), min(first + 3 * k + m + 2, len(texts.data))
-            rows = np.searchsorted(texts.offsets, [low, high - 1], "right") - 1
-            for row in range(rows[0], rows[1] + 1):
-                begin, stop = max(low, texts.offsets[row]), min(high, texts.offsets[row + 1])
-                known = found.setdefault((row, i), [])
-                if stop - begin < m - k or any(begin <= a and b <= stop for a, b, _ in known):
-                    continue
-                if place := align(pattern, texts.data[begin:stop], k):
-                    edits, start, end = place
-                    if not any(a < begin + end and begin + start < b for a, b, _ in known):
-                        known.append((int(begin + start), int(begin + end), edits))
+            low, high = texts.offsets[r:r + 2].tolist()
+            first = low + (b - 1) * (k + 1) - longest
+            begin, stop = max(low, first - k), min(high, first + 3 * k + m + 2)
+            known = found.setdefault((r, i), [])
+            if stop - begin < m - k or any(begin <= x and y <= stop for x, y, _ in known):
+                continue
+            if place := align(pattern, texts.data[begin:stop], k):
+                edits, start, end = place
+                if not any(x < begin + end and begin + start < y for x, y, _ in known):
+                    known.append((begin + start, begin + end, edits))
         return [(row, i, int(origin[start]), int(origin[end - 1]) + 1, edits)
                 for (row, i), places in found.items() for start, end, edits in places]
 

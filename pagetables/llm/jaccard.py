@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pagetables.llm.components import components, stored
 from pagetables.llm.tasks import map_batches
-from pagetables.llm.text_hashes import Texts, mix, windows
+from pagetables.llm.text_hashes import Texts, distinct, mix, windows
 from pagetables.llm.token_ids import chunks
 
 COUNT_BITS = 19
@@ -43,7 +43,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     n = np.bincount(rows, minlength=len(column))
     found, at = windows(hashes, rows, words)
     ends = np.cumsum(np.maximum(n - words + 1, 0))
-    sets = [np.unique(found[b - k:b]) for b, k in zip(ends, np.maximum(n - words + 1, 0))]
+    sets = [distinct(found[b - k:b]) for b, k in zip(ends, np.maximum(n - words + 1, 0))]
     for size in range(1, words):
         short = n[rows] == size
         for value, i in zip(*windows(hashes[short], rows[short], size)):

@@ -91,3 +91,9 @@ def windows(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, n
     for k in range(n):
         total = total * np.uint64(_BASE) + hashes[at + k]
     return mix(total), at
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted different values; for many integers, sorting is faster than numpy's hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
