@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.llm.ordinal import OrdinalModel, fit_grades, graded_sample, score_grades
+from pagetables.llm.tasks import map_batches
+from pagetables.llm.token_ids import chunks
 
 #: 0: not worth training on; 1: well written but abusive; 2: good.
 GRADES = 3
@@ -37,6 +40,19 @@ def classify_quality(docs: DataFrame, model: OrdinalModel, least: float = 0.5,
             .withColumn("kept", F.col("p_usable") >= least))
 
 
+def drop_low_quality(docs: DataFrame, model: OrdinalModel, least: float = 0.5,
+                     text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``classify_quality`` keeps, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def good(batches):
+        for batch in batches:
+            for part in chunks(batch, text_col):
+                yield part.filter(pa.array(shared.value.tails(part[text_col])[:, 0] >= least))
+
+    return map_batches(docs, good, docs.schema)
+
+
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled documents and rate all documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
