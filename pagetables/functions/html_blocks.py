@@ -145,6 +145,13 @@ class _TreeBuilder(HTMLParser):
     def unknown_decl(self, data):
         self.last_was_text = False
 
+    def parse_marked_section(self, i, report=1):
+        """Skip sections such as ``<![if x]>``, known or not, like comments."""
+        end = self.rawdata.find(">", i)
+        if end >= 0:
+            self.unknown_decl("")
+        return end + 1 if end >= 0 else -1
+
 
 def parse_html(html: str) -> Element:
     """Parse a page into an element tree under a ``#document`` root."""

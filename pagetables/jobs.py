@@ -25,6 +25,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ops.clean_records(tables.raw_quotes(spark, data_dir))
 
 
+def _zoned(df: DataFrame) -> DataFrame:
+    """Landing times as timestamps of the session's time zone."""
+    return df.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
+
+
 def _normalized(spark: SparkSession, data_dir: str) -> norm.Tables:
     return norm.normalize(_clean(spark, data_dir))
 
@@ -35,8 +40,15 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir)
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_ops.rejected_records(tables.raw_quotes(spark, data_dir))
+def rejected_records(spark: SparkSession, data_dir: str,
+                     database: str = "quarantine") -> DataFrame:
+    """Store the rows that cleaning rejects in a table beside the clean records."""
+    raw = tables.raw_quotes(spark, data_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, df in (("clean_records", clean_ops.clean_records(raw)),
+                     ("rejected_records", _zoned(clean_ops.rejected_records(raw)))):
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+    return spark.table(f"{database}.rejected_records")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +56,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_ops.distinct_rows(tables.raw_quotes(spark, data_dir))
+    return _zoned(clean_ops.distinct_rows(tables.raw_quotes(spark, data_dir)))
 
 
 def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,14 +232,17 @@ def union_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                                    tables.scrape_files(spark, data_dir))
 
 
-def json_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = scratch_path(spark, "json_lines_roundtrip")
+def json_lines_roundtrip(spark: SparkSession, data_dir: str,
+                         output: str | None = None) -> DataFrame:
+    """Write the raw records to the folder ``output``, replacing it, and read them back."""
+    path = output or scratch_path(spark, "json_lines_roundtrip")
     json_files.write_json_lines(tables.raw_quotes(spark, data_dir), path)
-    return json_files.read_json_lines(spark, path, schemas.RAW_QUOTES)
+    return _zoned(json_files.read_json_lines(spark, path, schemas.RAW_QUOTES))
 
 
-def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = scratch_path(spark, "csv_roundtrip")
+def csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the quotes table to the folder ``output``, replacing it, and read it back."""
+    path = output or scratch_path(spark, "csv_roundtrip")
     csv_files.write_csv(quotes_table(spark, data_dir), path)
     return csv_files.read_csv(spark, path, schemas.QUOTES)
 
@@ -263,15 +278,19 @@ def reload_after_stop(spark: SparkSession, data_dir: str, database: str = "reloa
     return flows.reload_after_stop(spark, raw, stopped, database, ["quotes", "authors"])
 
 
-def raw_files_to_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_files_to_csv_tables(spark: SparkSession, data_dir: str,
+                            output: str | None = None) -> DataFrame:
+    """Build the four tables as CSV folders under ``output``, replacing earlier ones."""
     return flows.raw_files_to_csv_tables(spark, tables.scrape_files(spark, data_dir),
-                                         scratch_path(spark, "raw_files_to_csv_tables"))
+                                         output or scratch_path(spark, "raw_files_to_csv_tables"))
 
 
-def scrape_to_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_to_raw_json(spark: SparkSession, data_dir: str,
+                       output: str | None = None) -> DataFrame:
+    """Write the records of all walks as JSON Lines to ``output``, replacing it."""
     return flows.scrape_to_raw_json(spark, tables.quote_pages(spark, data_dir),
                                     tables.start_urls(spark, data_dir),
-                                    scratch_path(spark, "scrape_to_raw_json"))
+                                    output or scratch_path(spark, "scrape_to_raw_json"))
 
 
 def pages_to_tables(spark: SparkSession, data_dir: str, database: str = "page_load") -> DataFrame:

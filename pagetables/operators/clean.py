@@ -20,12 +20,17 @@ KEY = ["quote_text", "author"]
 def survivor_order(prefix: str = "") -> list:
     """Ordering columns of the survivor rule, NULLs last: flag columns put NULLs after values."""
     cols = []
-    for name in ("page_number", "scraped_at", "tags"):
-        c = F.col(prefix + name)
+    for c in (F.col(prefix + "page_number"), F.col(prefix + "scraped_at"),
+              tags_in_order(prefix + "tags")):
         cols += [c.isNull(), c]
     return cols
 
 
+def tags_in_order(name: str):
+    """The tags so that arrays compare element by element with NULL elements last."""
+    return F.transform(name, lambda t: F.struct(t.isNull().alias("missing"), t.alias("tag")))
+
+
 def with_trimmed_key(raw: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``key_author``: the trimmed text and author."""
     return raw.withColumns({
@@ -48,13 +53,13 @@ def clean_records(raw: DataFrame) -> DataFrame:
     keyed = valid_key(with_trimmed_key(raw))
     order = [F.col("page_number").isNull().alias("o1"), F.col("page_number").alias("o2"),
              F.col("scraped_at").isNull().alias("o3"), F.col("scraped_at").alias("o4"),
-             F.col("tags").isNull().alias("o5"), F.col("tags").alias("o6")]
+             F.col("tags").isNull().alias("o5"), tags_in_order("tags").alias("o6")]
     best = (keyed.groupBy("key_text", "key_author")
             .agg(F.min(F.struct(*order)).alias("s")))
     return best.select(
         F.col("key_text").alias("quote_text"),
         F.col("key_author").alias("author"),
-        text.clean_tags("s.o6").alias("tags"),
+        text.clean_tags(F.transform("s.o6", lambda t: t["tag"])).alias("tags"),
         F.col("s.o2").alias("page_number"),
         F.col("s.o4").alias("scraped_at"),
         text.text_length("key_text").alias("quote_length"),
@@ -69,7 +74,8 @@ WITH keyed AS (
   WHERE trim(quote_text, ' ') <> '' AND trim(author, ' ') <> ''
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY qt, au
-      ORDER BY page_number NULLS LAST, scraped_at NULLS LAST, tags NULLS LAST) AS rn
+      ORDER BY page_number NULLS LAST, scraped_at NULLS LAST,
+               list_transform(tags, lambda t: {'m': t IS NULL, 't': coalesce(t, '')}) NULLS LAST) AS rn
   FROM keyed
 )
 SELECT qt AS quote_text, au AS author,
@@ -111,7 +117,8 @@ WITH keyed AS (
   SELECT *, trim(quote_text, ' ') AS qt, trim(author, ' ') AS au FROM raw_quotes
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY qt, au
-      ORDER BY page_number NULLS LAST, scraped_at NULLS LAST, tags NULLS LAST,
+      ORDER BY page_number NULLS LAST, scraped_at NULLS LAST,
+               list_transform(tags, lambda t: {'m': t IS NULL, 't': coalesce(t, '')}) NULLS LAST,
                run_id, ingested_at, quote_text, author) AS rn
   FROM keyed WHERE coalesce(qt, '') <> '' AND coalesce(au, '') <> ''
 )

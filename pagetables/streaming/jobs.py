@@ -44,25 +44,21 @@ def stream_hourly_scrape_counts(spark: SparkSession, source: str, checkpoint: st
     """Rows and distinct authors per scrape hour; an hour closes a day after it ends.
 
     Rows with an invalid scrape time are skipped; a row counts only if it landed at most 24
-    hours after its hour ended, later rows are dropped. The watermark trails the latest scrape
-    time by 24 hours: once it passes an hour, Spark drops the hour's state and accepts no more
-    rows for it, so the hour's last upserted counts are final. Hours still open when the input
-    ends keep the counts of every row received so far.
+    hours after its hour ended, later rows are dropped. That rule looks at the row's own landing
+    time alone, so a scrape clock that runs ahead closes nothing, and an hour's counts can't
+    change once that limit has passed. The state keeps one row per hour.
     """
     raw = _source(spark, source, schemas.RAW_QUOTES, max_files)
     scraped = text.parse_iso_local_time("scraped_at")
-    rows = (raw.withColumn("event", scraped.cast("timestamp"))
-            .where(F.col("event").isNotNull())
-            .withColumn("hour_end", F.date_trunc("hour", "event") + F.expr("INTERVAL 1 HOUR"))
-            .where(F.col("ingested_at").cast("timestamp")
-                   <= F.col("hour_end") + F.expr("INTERVAL 24 HOURS"))
+    # Cut from the text, an hour doesn't depend on the session's time zone.
+    hour = F.substring("scraped_at", 1, 13)
+    rows = (raw.where(scraped.isNotNull())
+            .withColumn("window_start", F.concat(hour, F.lit(":00:00")).cast("timestamp_ntz"))
+            .where(F.col("ingested_at") <= F.col("window_start") + F.expr("INTERVAL 25 HOURS"))
             .withColumn("author_key", F.nullif(text.trim_spaces("author"), F.lit(""))))
-    per_hour = (rows.withWatermark("event", "24 hours")
-                .groupBy(F.window("event", "1 hour"))
-                .agg(F.count(F.lit(1)).alias("rows"),
-                     F.size(F.collect_set("author_key")).cast("long").alias("authors")))
-    out = per_hour.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                          "rows", "authors")
+    out = rows.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.size(F.collect_set("author_key")).cast("long").alias("authors"))
     run(out.writeStream.outputMode("update")
         .foreachBatch(upsert_batch(output, ["window_start"])), checkpoint)
     return read_table(spark, output, out.schema)
@@ -71,21 +67,18 @@ def stream_hourly_scrape_counts(spark: SparkSession, source: str, checkpoint: st
 def stream_ingest_lag(spark: SparkSession, source: str, checkpoint: str, output: str,
                       max_files: int | None = None) -> DataFrame:
     """Per calendar day of landing: rows with a valid scrape time, rows over an hour late, and
-    the largest lag in seconds. Rows arrive in landing order, so the watermark on landing time
-    closes a day soon after the next one starts; changed days are upserted."""
+    the largest lag in seconds. The state keeps one row per day, however late its rows
+    come; changed days are upserted."""
     raw = _source(spark, source, schemas.RAW_QUOTES, max_files)
     scraped = text.parse_iso_local_time("scraped_at")
     rows = (raw.withColumn("scraped_ts", scraped).where(F.col("scraped_ts").isNotNull())
             .withColumn("lag", F.timestamp_diff("MICROSECOND", "scraped_ts", "ingested_at")
                         .cast("double") / F.lit(1e6))
-            .withColumn("event", F.col("ingested_at").cast("timestamp")))
-    per_day = (rows.withWatermark("event", "1 hour")
-               .groupBy(F.window("event", "1 day"))
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count(F.when(F.col("lag") > 3600, F.lit(1))).alias("late_rows"),
-                    F.max("lag").alias("max_lag_seconds")))
-    out = per_day.select(F.to_date(F.col("window.start")).alias("day"), "rows", "late_rows",
-                         "max_lag_seconds")
+            .withColumn("day", F.to_date("ingested_at")))
+    out = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("lag") > 3600, F.lit(1))).alias("late_rows"),
+        F.max("lag").alias("max_lag_seconds"))
     run(out.writeStream.outputMode("update").foreachBatch(upsert_batch(output, ["day"])),
         checkpoint)
     return read_table(spark, output, out.schema)
@@ -95,14 +88,14 @@ def stream_run_failures(spark: SparkSession, source: str, checkpoint: str, outpu
                         max_files: int | None = None) -> DataFrame:
     """Fetch failures per run from log lines as they stream in.
 
-    Shipping repeats share their log time, so they are dropped within a one-hour watermark on
-    it; per-run counts live in the state store and changed runs are upserted.
+    Only lines that tell of a failure are kept in the state, to count repeats once whenever they
+    come; changed runs are upserted.
     """
     log = _source(spark, source, schemas.CRAWL_LOG, max_files)
     lines = (log.where(F.col("run_id").isNotNull())
-             .withColumn("event", F.col("logged_at").cast("timestamp"))
-             .withWatermark("event", "1 hour")
-             .dropDuplicatesWithinWatermark(["run_id", "logged_at", "level", "message"]))
+             .where(F.col("message").startswith(FAILED_PREFIX)
+                    | F.col("message").startswith(GAVE_UP_PREFIX))
+             .dropDuplicates(["run_id", "logged_at", "level", "message"]))
     first = F.substring_index(F.col("message"), "\n", 1)
     failed = first.startswith(FAILED_PREFIX)
     per_run = lines.groupBy("run_id").agg(

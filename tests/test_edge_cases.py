@@ -114,7 +114,7 @@ def test_missing_input_path_raises_and_leaves_tables(spark, scratch_dir):
 
 
 def test_bridge_by_natural_key_join_equals_keyed_bridge(spark):
-    from conftest import sf_dir
+    from table_compare import sf_dir
     from pagetables.sources import tables
 
     c = clean.clean_records(tables.raw_quotes(spark, sf_dir("sf0.01")))

@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from conftest import sf_dir
+from table_compare import sf_dir
 from pagetables import jobs
 
 NULLS = {"", "NA", "null", "None"}
@@ -91,7 +91,7 @@ def test_csv_export_integrity(spark, scale):
 
         def repeated(rs, key):
             counts = pd.Series([r[key] for r in rs if r[key] is not None]).value_counts()
-            return int(counts[counts > 1].sum())
+            return int((counts > 1).sum())
 
         want[e] = (len(q), len(a), len(tg), len(b),
                    sum(1 for r in b if r["quote_id"] not in qids),

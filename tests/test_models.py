@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, rows_of_duck, sf_dir
+from table_compare import assert_same, duck, rows_of_duck, sf_dir
 from pagetables import jobs
 from pagetables.operators import clean, sketches, text_models, upsert
 from pagetables.session import materialize

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from conftest import sf_dir
+from table_compare import sf_dir
 from pagetables import jobs
 from pagetables.functions.html_blocks import extract_page
 
@@ -203,7 +203,7 @@ def test_link_components(spark, brute, scale):
 
 
 def test_latest_and_lookup_match_sql(spark):
-    from conftest import assert_same, duck
+    from table_compare import assert_same, duck
     from pagetables.operators import extract
     d = sf_dir("sf0.01")
     assert_same(jobs.latest_page_fetch(spark, d), duck(d), extract.LATEST_PAGE_FETCH_SQL)

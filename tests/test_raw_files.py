@@ -5,7 +5,7 @@ import json
 import pandas as pd
 import pytest
 
-from conftest import sf_dir
+from table_compare import sf_dir
 from pagetables import jobs
 
 
@@ -39,7 +39,7 @@ def brute_records(d):
 
 def _order(rec):
     _, _, tags, page, stamp = rec
-    tag_key = None if tags is None else tuple((t is not None, t or "") for t in tags)
+    tag_key = None if tags is None else tuple((t is None, t or "") for t in tags)
     return (page is None, page or 0, stamp is None, stamp or "", tags is None, tag_key or ())
 
 

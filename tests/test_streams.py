@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, duck, rows_of_spark, sf_dir
+from table_compare import assert_same, duck, rows_of_spark, sf_dir
 from pagetables import jobs
 from pagetables.operators import clean
 from pagetables.streaming import jobs as streaming_jobs
