@@ -27,14 +27,18 @@ HIT = "doc_id long, item_id long, start long, end long, edits int"
 
 
 def plain(column: pa.Array) -> tuple[Texts, np.ndarray]:
-    """Lower-case letters and digits with one space for anything between, and where each was."""
+    """Lower-case letters and digits with one space for anything between.
+
+    And which byte of its own text each of them was.
+    """
     texts = Texts.of(column)
     data = _PLAIN[texts.data]
     kept = data != 32
     kept[1:] |= data[:-1] != 32
     kept[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
     before = np.concatenate([[0], np.cumsum(kept)])
-    return Texts(data[kept], before[texts.offsets]), np.flatnonzero(kept)
+    begins = np.repeat(texts.offsets[:-1], np.diff(before[texts.offsets]))
+    return Texts(data[kept], before[texts.offsets]), np.flatnonzero(kept) - begins
 
 
 def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
