@@ -179,20 +179,25 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, words: in
                   .dropDuplicates(["id"]).select("id", "tokens"), "tokens")
 
 
-def _may_be_similar(percent: int):
+def _may_be_similar(percent: int, parities: list[tuple[str, str]]):
     """What sizes and parities of two similar sets must meet; only sets that aren't fail it.
 
     Kept beside the join of two documents under a key, it is part of the join's condition, so
     pairs that fail never leave the join.
     """
-    apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
-                for i in range(PARITY_WORDS))
+    apart = sum(F.bit_count(F.expr(one).bitwiseXOR(F.expr(other))) for one, other in parities)
     return ((100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
             & (apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)))
 
 
-def _compare(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, nodes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of documents that are similar, by their whole sets."""
+    marks = nodes.select("id", "n", "parity")
+    pairs = (pairs.join(marks.toDF("a", "n", "parity"), "a")
+             .join(marks.toDF("b", "other_n", "other_parity"), "b")
+             .where(_may_be_similar(percent, [(f"parity[{i}]", f"other_parity[{i}]")
+                                              for i in range(PARITY_WORDS)]))
+             .select("a", "b"))
     def similar(batches):
         for batch in batches:
             ok = []
@@ -220,30 +225,32 @@ def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
-    order, last, total = F.col("rare").cast("long"), False, members.count()
-    most = 0
+    order, last, total, most = F.col("rare").cast("long"), False, members.count(), 0
     for turn in count(1):
-        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-            "key", "id", "rare", F.coalesce("component", "id").alias("component"))
-        split = (placed.groupBy("key")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("key"))
-        apart = stored(placed.join(split, "key").join(nodes.drop("content"), "id"), "split")
-        if not last:
+        apart = members.withColumn("component", F.col("id"))
+        if turn > 1:
+            placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                      .withColumn("component", F.coalesce("component", "id")))
+            split = (placed.groupBy("key")
+                     .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low < high").select("key"))
+            apart = stored(placed.join(split, "key").select(*members.columns, "component"), "split")
             (pairs,) = apart.groupBy("key").count().agg(
                 F.sum(F.col("count").cast("double") ** 2 / 2)).first()
-            last = turn > 1 and (pairs or 0) <= PAIRS_A_MEMBER * total
-        one = apart
+            last = last or (pairs or 0) <= PAIRS_A_MEMBER * total
+        marks = ("id", "component", "n", "parity", "more_parity")
+        one = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in marks))
         if not last:
-            first = apart.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id"))["id"].alias("id"))
-            one = apart.join(first, ["key", "id"])
-        one = one.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"),
-                         F.col("n").alias("other_n"), F.col("parity").alias("other_parity"))
+            one = apart.groupBy("key").agg(
+                F.min(F.struct(order.alias("order"), *(F.col(c).alias(f"other_{c}") for c in marks)))
+                .alias("one")).select("key", "one.*")
         pairs = (apart.join(one, "key").where("component != other_component")
-                 .where(_may_be_similar(percent)).where("id < other" if last else "id != other")
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+                 .where(_may_be_similar(percent, [("parity", "other_parity"),
+                                                  ("more_parity", "other_more_parity")]))
+                 .where("id < other_id" if last else "id != other_id")
+                 .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
                  .distinct())
-        found = _compare(pairs, tokens, percent)
+        found = _compare(pairs, nodes, tokens, percent)
         n_found = found.count()
         most = max(most, n_found)
         if n_found:
@@ -276,8 +283,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
             .select(F.explode("keys").alias("key"), "content", "rare"))
     met = (keys.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"))
            .where("low < high").select("key"))
-    members = stored(keys.join(met, "key").distinct().join(nodes.select("content", "id"), "content")
-                     .select("key", "id", "rare"), "members")
+    # The parities of 128 wider classes go along with every key, all 512 wait for likely pairs.
+    halves = [F.col("parity")[i].bitwiseXOR(F.col("parity")[i + 2]).bitwiseXOR(F.col("parity")[i + 4])
+              .bitwiseXOR(F.col("parity")[i + 6]) for i in range(2)]
+    members = stored(
+        keys.join(met, "key").distinct().join(nodes, "content")
+        .select("key", "id", "rare", "n", halves[0].alias("parity"), halves[1].alias("more_parity")),
+        "members")
 
     tokens = _whole_sets(texts, nodes, members.select("id").distinct(), words)
     groups = _join_groups(members, nodes, tokens, percent)
