@@ -58,7 +58,7 @@ class OrdinalModel:
 
 def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades: np.ndarray,
                costs: np.ndarray, lower: bool, rounds: int = 120,
-               ridge: float = 1e-5) -> tuple[OrdinalModel, np.ndarray]:
+               ridge: float = 1e-4) -> tuple[OrdinalModel, np.ndarray]:
     """Fit by adaptive gradient steps; returns the model and each text's x . w.
 
     Text i has the next ``sizes[i]`` of ``slots`` and ``values``, grade ``grades[i]`` from 0 and
