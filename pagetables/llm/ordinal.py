@@ -57,7 +57,7 @@ class OrdinalModel:
 
 
 def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades: np.ndarray,
-               costs: np.ndarray, lower: bool, rounds: int = 120,
+               costs: np.ndarray, lower: bool, rounds: int = 250,
                ridge: float = 1e-4) -> tuple[OrdinalModel, np.ndarray]:
     """Fit by adaptive gradient steps; returns the model and each text's x . w.
 
