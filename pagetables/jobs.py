@@ -103,7 +103,7 @@ def quotes_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.preview_rows(quotes_table(spark, data_dir))
+    return reports.preview_rows(_clean(spark, data_dir))
 
 
 def longest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +115,7 @@ def author_quote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _normalized(spark, data_dir)
-    return reports.tag_popularity(reports.quotes_with_tags(t.quotes, t.quote_tags, t.tags),
-                                  t.quotes)
+    return reports.tag_popularity(_clean(spark, data_dir))
 
 
 def top_tags_per_author(spark: SparkSession, data_dir: str) -> DataFrame:

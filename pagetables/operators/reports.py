@@ -35,9 +35,14 @@ def quotes_with_tags(quotes: DataFrame, quote_tags: DataFrame, tags: DataFrame)
             .select("quote_id", "quote_text", "tag"))
 
 
-def preview_rows(quotes: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the smallest quote_id, every column untruncated."""
-    return quotes.orderBy("quote_id").limit(n)
+def preview_rows(clean: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` quotes with the smallest quote_id, every column untruncated.
+
+    IDs follow the text and author, so the first rows of clean records are numbered directly.
+    """
+    first = clean.drop("tags").orderBy("quote_text", "author").limit(n)
+    return first.withColumn("quote_id", F.row_number().over(
+        Window.orderBy("quote_text", "author")).cast("long"))
 
 
 def longest_quotes(quotes: DataFrame, n: int = 10) -> DataFrame:
@@ -79,12 +84,14 @@ def rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFram
     return df.join(ranks, value_col)
 
 
-def tag_popularity(quotes_tags: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per tag: distinct quotes and distinct authors carrying it, ranked by quotes (1, 1, 3)."""
-    per_tag = (quotes_tags.join(quotes.select("quote_id", "author"), "quote_id")
-               .groupBy("tag")
-               .agg(F.count_distinct("quote_id").alias("quotes"),
-                    F.count_distinct("author").alias("authors")))
+def tag_popularity(clean: DataFrame) -> DataFrame:
+    """Per tag: distinct quotes and distinct authors carrying it, ranked by quotes (1, 1, 3).
+
+    A clean record is one quote with its tags once each, so its tags are counted without IDs.
+    """
+    per_tag = (clean.select("author", F.explode("tags").alias("tag")).where(F.col("tag").isNotNull())
+               .groupBy("tag").agg(F.count(F.lit(1)).alias("quotes"),
+                                   F.count_distinct("author").alias("authors")))
     return rank_desc(per_tag, "quotes").select("tag", "quotes", "authors", "rank")
 
 
