@@ -64,10 +64,11 @@ def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades:
     Text i has the next ``sizes[i]`` of ``slots`` and ``values``, grade ``grades[i]`` from 0 and
     the weight ``costs[i]``.
     """
-    seen = np.bincount(slots, minlength=1 << SLOT_BITS)
-    rows = np.repeat(np.arange(len(sizes)), sizes)[common := seen[slots] > 2]
-    used, slots = np.unique(slots[common], return_inverse=True)
-    values, n = values[common], len(sizes)
+    used = np.flatnonzero(np.bincount(slots, minlength=1 << SLOT_BITS))
+    place = np.zeros(1 << SLOT_BITS, np.int32)
+    place[used] = np.arange(len(used))
+    slots, n = place[slots], len(sizes)
+    rows = np.repeat(np.arange(n, dtype=np.int32), sizes)
     top = max(1, int(grades.max(initial=0)))
     costs = costs / costs.sum()
     above = grades[:, None] > np.arange(top)
@@ -127,11 +128,19 @@ def graded_sample(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: i
              .join(F.broadcast(chosen), "id").select("text", F.col("grade").cast("int")))
     found = map_batches(rated, features, "grade int, slots binary, values binary").toArrow()
     grade = np.asarray(found["grade"], np.int64)
-    slots = [np.frombuffer(x, "<i4") for x in found["slots"].to_pylist()]
-    values = np.frombuffer(b"".join(found["values"].to_pylist()), "<f4")
+    # Most parts of words occur in one or two texts; they go before the rest is put together.
+    seen = np.zeros(1 << SLOT_BITS, np.int32)
+    for x in found["slots"]:
+        seen[np.frombuffer(x.as_buffer(), "<i4")] += 1
+    slots, values = [], []
+    for x, v in zip(found["slots"], found["values"]):
+        x, v = np.frombuffer(x.as_buffer(), "<i4"), np.frombuffer(v.as_buffer(), "<f4")
+        slots.append(x[common := seen[x] > 2])
+        values.append(v[common])
+    del found
     taken = np.bincount(grade, minlength=grades)
     costs = np.array([counts.get(g, 0) / max(1, taken[g]) for g in range(grades)])[grade]
-    return (np.concatenate([np.empty(0, "<i4"), *slots]), values,
+    return (np.concatenate([np.empty(0, "<i4"), *slots]), np.concatenate([np.empty(0, "<f4"), *values]),
             np.fromiter(map(len, slots), np.int64, len(slots)), grade, costs)
 
 

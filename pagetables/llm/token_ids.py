@@ -51,7 +51,7 @@ def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES):
 class WordMemo:
     """Encodes text columns with one tokenizer and remembers the ids of up to ``limit`` words."""
 
-    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a Python worker of its own
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
