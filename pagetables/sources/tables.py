@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetables import schemas
 
@@ -17,6 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def file_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """Whole text files of a folder: ``file_id`` (the file's path) and ``body``.
+
+    ``json_files.file_records`` and ``csv_files.parse_bodies`` read the records in them, as they
+    do for bodies that are stored in a table.
+    """
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("body")))
+
+
 def quote_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_pages")
 
