@@ -25,6 +25,7 @@ from pagetables.llm.tasks import map_batches
 from pagetables.llm.text_hashes import Texts, distinct, mix, windows
 from pagetables.llm.token_ids import chunks
 
+CHUNK_BYTES = 1_000_000
 COUNT_BITS = 19
 FILTER_BITS = 23
 PARITY_WORDS = 8
@@ -60,7 +61,7 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
     def add_up(batches):
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 slots = np.concatenate(shingle_sets(part["text"], words)) >> np.uint64(64 - COUNT_BITS)
                 total += np.bincount(slots.astype(np.int64), minlength=len(total))
         slots = np.flatnonzero(total)
@@ -126,7 +127,7 @@ def index_documents(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches):
         counts, many = shared.value
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 rows = []
                 for tokens in shingle_sets(part["text"], words):
                     n = counts[(tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
@@ -166,15 +167,15 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, words: in
         for batch in batches:
             ids = np.asarray(batch["id"].fill_null(0))
             batch = batch.filter(pa.array(wanted[ids & ((1 << FILTER_BITS) - 1)]))
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 found = shingle_sets(part["text"], words)
                 same = [mix(t ^ _PAIR).sum(dtype=np.uint64) for t in found]
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array(np.array(same, np.uint64).view(np.int64)),
-                     pa.array([t.tobytes() for t in found], pa.binary())],
+                     pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))],
                     names=["id", "content", "tokens"])
 
-    return stored(map_batches(texts, sets, "id long, content long, tokens binary")
+    return stored(map_batches(texts, sets, "id long, content long, tokens array<long>")
                   .join(wanted.join(nodes, "id").select("id", "content"), ["id", "content"])
                   .dropDuplicates(["id"]).select("id", "tokens"), "tokens")
 
@@ -198,19 +199,11 @@ def _compare(pairs: DataFrame, nodes: DataFrame, tokens: DataFrame, percent: int
              .where(_may_be_similar(percent, [(f"parity[{i}]", f"other_parity[{i}]")
                                               for i in range(PARITY_WORDS)]))
              .select("a", "b"))
-    def similar(batches):
-        for batch in batches:
-            ok = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x = np.frombuffer(x.as_buffer(), np.uint64)
-                y = np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
-
-    both = (pairs.join(tokens.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
-            .join(tokens.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a"))
-    return stored(map_batches(both.select("a", "b", "x", "y"), similar, "a long, b long"), "links")
+    common = F.size(F.array_intersect("x", "y"))
+    return stored(
+        pairs.join(tokens.toDF("b", "y"), "b").join(tokens.toDF("a", "x"), "a")
+        .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"),
+        "links")
 
 
 def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
