@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions import urls
 from pagetables.operators import clean as clean_ops
-from pagetables.operators import extract, graph, pagination, reports, runs, sketches, text_models
+from pagetables.operators import extract, graph, history, pagination, reports, runs, sketches, text_models
 from pagetables.operators import normalize as norm
 from pagetables import schemas
 from pagetables.plans import flows
@@ -184,6 +184,18 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.link_components(pages.select("url"), links)
 
 
+def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.extraction_health(tables.quote_pages(spark, data_dir))
+
+
+def page_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.page_change_feed(tables.quote_pages(spark, data_dir))
+
+
+def quote_tag_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.quote_tag_versions(tables.raw_quotes(spark, data_dir))
+
+
 # Scrape runs and the crawl log
 
 def run_timings_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
