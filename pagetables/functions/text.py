@@ -24,12 +24,6 @@ def trim_spaces(c) -> Column:
     return F.trim(_col(c))
 
 
-def is_blank(c) -> Column:
-    """True when the value is NULL or empty after trimming spaces."""
-    t = trim_spaces(c)
-    return t.isNull() | (t == F.lit(""))
-
-
 def text_length(c) -> Column:
     """Number of Unicode code points."""
     return F.length(_col(c)).cast("int")

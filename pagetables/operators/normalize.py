@@ -49,21 +49,14 @@ def tags_table(clean: DataFrame) -> DataFrame:
 
 
 def quote_tags_from_keyed(keyed: DataFrame, tags: DataFrame) -> DataFrame:
-    """Bridge of distinct ``(quote_id, tag_id)``; NULL tags and untagged records give none."""
+    """Bridge of distinct ``(quote_id, tag_id)``; NULL tags and untagged records give none.
+
+    Cleaned records hold each tag once, so the pairs need no further distinct.
+    """
     pairs = (keyed.select("quote_id", F.explode("tags").alias("tag"))
              .where(F.col("tag").isNotNull()))
     return (pairs.join(tags.where(F.col("tag").isNotNull()), "tag")
-            .select("quote_id", "tag_id").distinct())
-
-
-def quote_tags_table(clean: DataFrame, quotes: DataFrame, tags: DataFrame) -> DataFrame:
-    """Bridge from cleaned records joined to the entity on the natural key and to the tags."""
-    pairs = (clean.select("quote_text", "author", F.explode("tags").alias("tag"))
-             .where(F.col("tag").isNotNull()))
-    return (pairs.join(quotes.select("quote_text", "author", "quote_id"),
-                       ["quote_text", "author"])
-            .join(tags.where(F.col("tag").isNotNull()), "tag")
-            .select("quote_id", "tag_id").distinct())
+            .select("quote_id", "tag_id"))
 
 
 class Tables:
@@ -105,17 +98,6 @@ def normalize(clean: DataFrame) -> Tables:
     return Tables(clean)
 
 
-def join_natural_key(records: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Look up ``quote_id`` of each record by ``(quote_text, author)`` (inner join)."""
-    return records.join(quotes.select("quote_text", "author", "quote_id"),
-                        ["quote_text", "author"], "inner")
-
-
-def join_dimension(records: DataFrame, dim: DataFrame, value_col: str) -> DataFrame:
-    """Look up a dimension ID by value (inner join); NULL never matches."""
-    return records.join(dim, value_col, "inner")
-
-
 _CLEAN_CTE = """
 WITH keyed AS (
   SELECT trim(quote_text, ' ') AS qt, trim(author, ' ') AS au, tags, page_number, scraped_at

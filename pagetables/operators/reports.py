@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame, name: str = "quotes") -> DataFrame:
-    """One row with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def count_clean_keys(raw_keyed_valid: DataFrame, name: str = "quotes") -> DataFrame:
     """Number of distinct valid keys, equal to the row count of the quotes table."""
     return raw_keyed_valid.select("key_text", "key_author").distinct().agg(
@@ -126,14 +121,6 @@ def tag_cooccurrence(clean: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("quotes")))
 
 
-def union_batches(*frames: DataFrame) -> DataFrame:
-    """Concatenate record batches by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 _CLEAN_ONLY = """
 WITH keyed AS (
   SELECT trim(quote_text, ' ') AS qt, trim(author, ' ') AS au, tags, page_number, scraped_at

@@ -113,11 +113,14 @@ def test_missing_input_path_raises_and_leaves_tables(spark, scratch_dir):
     assert spark.table("edge_db.quotes").count() == 1
 
 
-def test_bridge_by_natural_key_join_equals_keyed_bridge(spark):
-    from table_compare import sf_dir
+def test_bridge_holds_each_tag_of_each_quote_once(spark):
     from pagetables.sources import tables
+    from table_compare import sf_dir
 
     c = clean.clean_records(tables.raw_quotes(spark, sf_dir("sf0.01")))
     t = normalize.normalize(c)
-    by_join = normalize.quote_tags_table(c, t.quotes, t.tags)
-    assert sorted(map(tuple, by_join.collect())) == sorted(map(tuple, t.quote_tags.collect()))
+    quotes = {(q.quote_text, q.author): q.quote_id for q in t.quotes.collect()}
+    tags = {x.tag: x.tag_id for x in t.tags.collect()}
+    want = [(quotes[r.quote_text, r.author], tags[tag])
+            for r in c.collect() for tag in set(r.tags) - {None}]
+    assert sorted(map(tuple, t.quote_tags.collect())) == sorted(want)
