@@ -57,12 +57,12 @@ class OrdinalModel:
 
 
 def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades: np.ndarray,
-               costs: np.ndarray, lower: bool, rounds: int = 250,
+               costs: np.ndarray, lower: bool, rounds: int = 40, batches: int = 16,
                ridge: float = 1e-4) -> tuple[OrdinalModel, np.ndarray]:
-    """Fit by adaptive gradient steps; returns the model and each text's x . w.
+    """Fit by adaptive gradient steps over batches of texts; returns the model and each text's x . w.
 
     Text i has the next ``sizes[i]`` of ``slots`` and ``values``, grade ``grades[i]`` from 0 and
-    the weight ``costs[i]``.
+    the weight ``costs[i]``. Each of the ``rounds`` sees all texts once.
     """
     used = np.flatnonzero(np.bincount(slots, minlength=1 << SLOT_BITS))
     place = np.zeros(1 << SLOT_BITS, np.int32)
@@ -70,30 +70,36 @@ def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades:
     slots, n = place[slots], len(sizes)
     rows = np.repeat(np.arange(n, dtype=np.int32), sizes)
     top = max(1, int(grades.max(initial=0)))
-    costs = costs / costs.sum()
-    above = grades[:, None] > np.arange(top)
-    share = np.clip((costs[:, None] * above).sum(0), 1e-3, 1 - 1e-3)
+    share = np.clip((costs[:, None] * (grades[:, None] > np.arange(top))).sum(0)
+                    / max(costs.sum(), 1e-9), 1e-3, 1 - 1e-3)
     thresholds, weights = np.log((1 - share) / share), np.zeros(len(used))
-    steps, threshold_steps = np.full(len(used), 1e-12), np.full(top, 1e-12)
-    z = np.zeros(n)
+    steps, threshold_steps = np.full(len(used), 1e-10), np.full(top, 1e-10)
+    parts = []
+    for k in range(min(batches, n)):
+        own = rows % batches == k
+        some = np.arange(k, n, batches)
+        parts.append((slots[own], values[own], rows[own] // batches, grades[some],
+                      costs[some] / costs.sum() * batches))
     for _ in range(rounds):
-        tail = np.hstack([np.ones((n, 1)), 1 / (1 + np.exp(thresholds - z[:, None])),
-                          np.zeros((n, 1))])
-        at = np.arange(n)
-        p = np.maximum(tail[at, grades] - tail[at, grades + 1], 1e-9)
-        slope = tail * (1 - tail)
-        g = -costs * (slope[at, grades] - slope[at, grades + 1]) / p
-        gw = np.bincount(slots, g[rows] * values, minlength=len(used)) + ridge * weights
-        gt = np.array([(costs / p * slope[:, k + 1] * ((grades == k + 1) * 1.0 - (grades == k))).sum()
-                       for k in range(top)])
-        steps += gw ** 2
-        threshold_steps += gt ** 2
-        weights -= 0.3 * gw / np.sqrt(steps)
-        thresholds = np.maximum.accumulate(thresholds - 0.3 * gt / np.sqrt(threshold_steps))
-        z = np.bincount(rows, weights[slots] * values, minlength=n)
+        for slot, value, row, grade, cost in parts:
+            at = np.arange(len(grade))
+            z = np.bincount(row, weights[slot] * value, minlength=len(at))
+            tail = np.hstack([np.ones((len(at), 1)), 1 / (1 + np.exp(thresholds - z[:, None])),
+                              np.zeros((len(at), 1))])
+            p = np.maximum(tail[at, grade] - tail[at, grade + 1], 1e-9)
+            slope = tail * (1 - tail)
+            g = -cost * (slope[at, grade] - slope[at, grade + 1]) / p
+            gw = np.bincount(slot, g[row] * value, minlength=len(used)) + ridge * weights
+            gt = np.array([(cost / p * slope[:, k + 1] * ((grade == k + 1) * 1.0 - (grade == k))).sum()
+                           for k in range(top)])
+            steps += gw ** 2
+            threshold_steps += gt ** 2
+            weights -= 0.3 * gw / np.sqrt(steps)
+            thresholds = np.maximum.accumulate(thresholds - 0.3 * gt / np.sqrt(threshold_steps))
     full = np.zeros(1 << SLOT_BITS, np.float32)
     full[used] = weights
-    return OrdinalModel(full, thresholds, lower), z
+    return (OrdinalModel(full, thresholds, lower),
+            np.bincount(rows, weights[slots] * values, minlength=n))
 
 
 def graded_sample(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: int, lower: bool,
