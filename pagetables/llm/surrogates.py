@@ -19,7 +19,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +43,9 @@ _CLASS = {c: k for k, chars in enumerate(CLASSES) for c in chars}
 _GIVEN = {name: line.split() for line in GIVEN_NAMES for name in line.split()}
 _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
 
-PATTERN = re.compile("|".join((
+#: All kinds start at the start of a word, and none with a plain lower-case word before a space,
+#: unless "=" or ":" follows. Passing over other places first makes the search several times faster.
+PATTERN = re.compile(r"(?<![A-Za-z0-9])(?![a-z]{1,31}[ ,\n][^\s=:])(?:" + "|".join((
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"(?:\b(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
     r"\b(?P<key_id>(?:AKIA|ASIA)[0-9A-Z]{16}|[0-9a-f]{32,128})\b",
@@ -53,9 +54,7 @@ PATTERN = re.compile("|".join((
     r"(?<![\d+])(?P<card>\d(?:[ -]?\d){12,18})(?!\d)",
     r"(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,5}){2,4})(?!\d)",
     rf"\b(?:(?:{'|'.join(TITLES)})\b\.? )(?P<titled>{_NAME}(?: {_NAME})?)",
-    rf"\b(?P<name>(?:{'|'.join(_GIVEN)}) {_NAME})\b")))
-#: What a text must have for any of these.
-HINT = rf"[0-9]{{2}}|@|[=:]|{'|'.join([*TITLES, *_GIVEN])}"
+    rf"\b(?P<name>(?:{'|'.join(_GIVEN)}) {_NAME})\b")) + ")")
 
 
 def _mask(key: bytes, *parts: object) -> int:
@@ -187,9 +186,9 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, text_col: s
             for part in chunks(batch, text_col):
                 texts = part[text_col]
                 new, lists = texts.to_pylist(), [[]] * len(texts)
-                hinted = pc.fill_null(pc.match_substring_regex(texts, HINT), False)
-                for i in np.flatnonzero(hinted.to_numpy(zero_copy_only=False)).tolist():
-                    new[i], lists[i] = replace_entities(new[i], key)
+                for i, text in enumerate(new):
+                    if text:
+                        new[i], lists[i] = replace_entities(text, key)
                 columns = [*part.columns[:at], pa.array(new, texts.type), *part.columns[at + 1:],
                            *([pa.array(lists, _ARROW)] if entities_col else [])]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
