@@ -43,16 +43,38 @@ _CLASS = {c: k for k, chars in enumerate(CLASSES) for c in chars}
 _GIVEN = {name: line.split() for line in GIVEN_NAMES for name in line.split()}
 _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
 
+_IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+_DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+_DATE = (rf"(?:{_YEAR}[-./]{_MONTH}[-./]{_DAY}|{_DAY}[-./]{_DAY}[-./]{_YEAR}|{_YEAR}[-–/]{_YEAR})"
+         r"(?!\d)")
+_CARD = rf"\d(?:(?:[ -](?!{_IP}|{_DATE}))?\d){{12,18}}(?!\d)"
+#: What may stand between two digits of a phone number; another address or date ends it.
+_BREAK = rf"[ .\-/()\xa0\u202f]{{1,3}}(?!{_IP}|{_DATE})"
+_GAP, _WIDE_GAP = f"(?:{_BREAK})?", rf"(?:{_BREAK}(?=\d\d))?"
+PHONE = "|".join((
+    # +1 415 555 0123, (415) 555-0123
+    r"(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-]))\d{3}[ .-]?\d{4}(?!\d)",
+    # +33 1 23 45 67 89, 01 23 45 67 89
+    r"(?:\+33 ?(?:\(0\) ?)?|0)[1-9](?:[ .-]?\d\d){4}(?!\d)",
+    # +49 30 12345678, 0049 30 12345678
+    rf"(?:\+|00(?!\d{{11}}))[1-9](?:{_GAP}\d){{7,14}}(?!\d)",
+    # 0171 1234567, (030) 123 456 78, 01711234567
+    rf"(?=\(0\d{{1,4}}\)|0\d{{1,4}}[ /-]|0[1-9]\d{{8}})\(?0(?:{_WIDE_GAP}\d){{8,11}}(?!\d)",
+    # 612 345 678
+    rf"(?!{_CARD})(?=(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]\d{{2,5}}){{2}})\(?\d(?:{_WIDE_GAP}\d){{8,14}}(?!\d)"))
 #: All kinds start at the start of a word, and none with a plain lower-case word before a space,
 #: unless "=" or ":" follows. Passing over other places first makes the search several times faster.
 PATTERN = re.compile(r"(?<![A-Za-z0-9])(?![a-z]{1,31}[ ,\n][^\s=:])(?:" + "|".join((
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"(?:\b(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
     r"\b(?P<key_id>(?:AKIA|ASIA)[0-9A-Z]{16}|[0-9a-f]{32,128})\b",
-    r"(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)",
+    rf"(?<![\d.])(?P<ip>{_IP})",
+    r"(?<![\w:.])(?P<ipv6>[0-9A-Fa-f]{0,4}:(?:[0-9A-Fa-f]{0,4}:){1,6}"
+    r"(?:(?:\d{1,3}\.){3}\d{1,3}|[0-9A-Fa-f]{1,4}|(?<=::)))(?!\w|:\w)",
+    rf"(?<!\d[-./])(?P<date>{_DATE})",
     r"\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
-    r"(?<![\d+])(?P<card>\d(?:[ -]?\d){12,18})(?!\d)",
-    r"(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,5}){2,4})(?!\d)",
+    rf"(?<![\w+])(?<!\d[-./,])(?P<phone>{PHONE})",
+    rf"(?<![\d+])(?P<card>{_CARD})",
     rf"\b(?:(?:{'|'.join(TITLES)})\b\.? )(?P<titled>{_NAME}(?: {_NAME})?)",
     rf"\b(?P<name>(?:{'|'.join(_GIVEN)}) {_NAME})\b")) + ")")
 
@@ -114,6 +136,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
                         lambda v: ipaddress.IPv4Address(int(v)).is_global
                         or not ipaddress.IPv4Address(value).is_global)
         return str(ipaddress.IPv4Address(int(number)))
+    if kind == "ipv6":
+        network, rest = divmod(int(ipaddress.IPv6Address(value)), 1 << 112)
+        rest = permute(rest, (1 << 56, 1 << 56), key, f"{kind} {network}")
+        return str(ipaddress.IPv6Address((network << 112) + rest))
     fixed = {"card": 1, "iban": 2, "key_id": 4 * value.startswith(("AKIA", "ASIA"))}.get(kind, 0)
     if kind == "phone" and value.startswith("+"):
         fixed = re.match(r"\+\d{1,3}(?=\D)|\+", value).end()
@@ -137,21 +163,27 @@ def _other_name(word: str, key: bytes) -> str:
     return line[(line.index(word) + 1) % len(line)]
 
 
+def _is_address(value: str) -> bool:
+    """Whether ``value`` is an IP address, and not a time or names in code such as ``a::b``."""
+    try:
+        ipaddress.ip_address(value)
+    except ValueError:
+        return False
+    return any(c.isdigit() for c in value) or len(value.replace("::", ":").split(":")) > 2
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     """``text`` with surrogates, and each one's kind, place in the new text and value."""
     out, done, size, found = [], 0, 0, []
     for m in PATTERN.finditer(text):
         kind, value = m.lastgroup, m[m.lastgroup]
         start, end = m.span(kind)
-        if kind == "ip" and any(int(part) > 255 or len(part) > len(str(int(part)))
-                                for part in value.split(".")):
-            continue
-        if kind == "phone" and not 9 <= sum(c.isdigit() for c in value) <= 15:
+        if kind == "date" or kind in ("ip", "ipv6") and not _is_address(value):
             continue
         new = surrogate(kind, value, key)
         out += [text[done:start], new]
         size += start - done
-        found.append({"kind": "name" if kind == "titled" else kind, "start": size,
+        found.append({"kind": {"titled": "name", "ipv6": "ip"}.get(kind, kind), "start": size,
                       "end": size + len(new), "surrogate": new})
         size += len(new)
         done = end
