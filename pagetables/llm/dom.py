@@ -11,6 +11,8 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 VOID = frozenset("""area base br col embed hr img input link meta param source track wbr""".split())
 #: Elements whose text isn't read by people.
 HIDDEN = frozenset("""head iframe noscript object script style svg template textarea title""".split())
+#: What can stand in a head; anything else ends it, as </head> may be left out.
+IN_HEAD = frozenset("""base basefont bgsound link meta noframes noscript script style template title""".split())
 #: An open element of the first kind ends when one of the second starts.
 CLOSED_BY = {"p": frozenset("""address article aside blockquote div dl fieldset footer form h1 h2 h3 h4
     h5 h6 header hr main nav ol p pre section table ul""".split()),
@@ -56,7 +58,14 @@ class Page(HTMLParser):
             self.blocks.append((node, text, self._linked))
         self._text, self._linked = [], 0
 
+    def _end_head(self) -> None:
+        if self._open[-1][0] == "head":
+            self._end_block()
+            self._close_from(len(self._open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self._text.append(" ")
         if tag in VOID or tag in INLINE:
@@ -98,6 +107,8 @@ class Page(HTMLParser):
             self._close_from(at)
 
     def handle_data(self, data):
+        if self._hidden and data.strip():
+            self._end_head()
         if not self._hidden:
             self._text.append(data)
             if self._links:

@@ -2,6 +2,7 @@
 
 import random
 
+from pagetables.llm.dom import Page
 from pagetables.llm.labelled_pages import labelled_page
 from pagetables.llm.main_text import extract_text, fit_tree
 
@@ -17,6 +18,13 @@ def test_article_without_its_surroundings():
                                      "Second one that is long enough to be read by many people on this page.")
 
 
+def test_head_without_end_tag():
+    assert MODEL.main_text(PAGE.replace("</head>", "")) == MODEL.main_text(PAGE)
+    assert MODEL.main_text(PAGE.replace("</head><body>", "")) == MODEL.main_text(PAGE)
+    for start in ("Plain text", "<b>Plain</b> text", "<p>Plain text"):
+        assert [b[1] for b in Page("<head><title>T</title><meta x>\n" + start).blocks] == ["Plain text"]
+
+
 def test_most_blocks_of_unseen_pages():
     hits = total = 0
     for seed in range(1000, 1100):
