@@ -14,7 +14,7 @@ import hashlib
 import ipaddress
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -23,25 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagetables.llm.given_names import GIVEN_NAMES
 from pagetables.llm.tasks import map_batches
 from pagetables.llm.token_ids import chunks
 
-#: Given names by gender and script; a name is replaced by another of its own line.
-GIVEN_NAMES = (
-    "Alice Anna Barbara Carmen Claire Elena Emily Emma Hannah Ingrid Julia Laura Linda Lucia Maria "
-    "Martha Monika Nancy Olivia Petra Sabine Sarah Sofia Susan Teresa Ursula",
-    "Alexander Antonio Carlos Charles Daniel David Edward François George Hans Heinrich James Jean "
-    "John José Juan Klaus Louis Manuel Michael Pablo Peter Pierre Robert Thomas William",
-    "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "Алексей Андрей Борис Дмитрий Иван Михаил Николай Сергей",
-)
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
            "áéíóúàèäöüâêîôû", "ÁÉÍÓÚÀÈÄÖÜÂÊÎÔÛ", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
            "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ")
 _CLASS = {c: k for k, chars in enumerate(CLASSES) for c in chars}
-_GIVEN = {name: line.split() for line in GIVEN_NAMES for name in line.split()}
-_NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
+_PLAIN = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
+_NAME = rf"(?:[A-Z]['’])?{_PLAIN}(?:-{_PLAIN})*"
+#: What can stand between the names of a person.
+_LINK = r"(?:(?:[A-ZА-Я]\.|von|van|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|ter|zu) )*"
+NEXT_NAME = re.compile(rf" {_LINK}({_NAME})")
 
 _IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 _DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
@@ -75,8 +70,28 @@ PATTERN = re.compile(r"(?<![A-Za-z0-9])(?![a-z]{1,31}[ ,\n][^\s=:])(?:" + "|".jo
     r"\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
     rf"(?<![\w+])(?<!\d[-./,])(?P<phone>{PHONE})",
     rf"(?<![\d+])(?P<card>{_CARD})",
-    rf"\b(?:(?:{'|'.join(TITLES)})\b\.? )(?P<titled>{_NAME}(?: {_NAME})?)",
-    rf"\b(?P<name>(?:{'|'.join(_GIVEN)}) {_NAME})\b")) + ")")
+    rf"\b(?:(?:{'|'.join(TITLES)})\b\.? )(?P<titled>{_LINK}{_NAME}(?: {_LINK}{_NAME})?)",
+    rf"\b(?P<name>{_NAME})(?= {_LINK}{_NAME})")) + ")")
+
+
+@lru_cache(maxsize=16)
+def _by_name(given_names: tuple[str, ...]) -> dict[str, list[str]]:
+    """The names of the same line for each name; one in several lines belongs to the first."""
+    out: dict[str, list[str]] = {}
+    for line in given_names:
+        own = [name for name in dict.fromkeys(line.split()) if name not in out]
+        out.update(dict.fromkeys(own, own))
+    return out
+
+
+@lru_cache(maxsize=16)
+def _exchange(given_names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """The given name that each one is replaced by."""
+    out = {}
+    for line in {id(line): line for line in _by_name(given_names).values()}.values():
+        ring = sorted(line, key=lambda n: _mask(key, "given", n))
+        out.update(zip(ring, ring[1:] + ring[:1]))
+    return out
 
 
 def _mask(key: bytes, *parts: object) -> int:
@@ -126,10 +141,12 @@ def luhn(number: str) -> bool:
 
 
 @lru_cache(maxsize=100_000)
-def surrogate(kind: str, value: str, key: bytes) -> str:
+def surrogate(kind: str, value: str, key: bytes, given_names: tuple[str, ...] = GIVEN_NAMES) -> str:
     """The replacement of ``value``; never the value itself unless it has nothing to change."""
     if kind in ("name", "titled"):
-        return " ".join(_other_name(word, key) for word in value.split(" "))
+        given = _exchange(given_names, key)
+        return re.sub(r"[^\W\d_]+", lambda m: m[0] if m[0].islower() else given.get(m[0]) or _until(
+            lambda v: disguise(v, key, "family"), m[0], lambda v: v not in given), value)
     if kind == "ip":
         number = _until(lambda v: str(permute(int(v), (65536, 65536), key, kind)),
                         str(int(ipaddress.IPv4Address(value))),
@@ -156,13 +173,6 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
                           lambda v: not checked or luhn(start + v))
 
 
-def _other_name(word: str, key: bytes) -> str:
-    if word not in _GIVEN:
-        return disguise(word, key, "family")
-    line = sorted(_GIVEN[word], key=lambda n: _mask(key, "given", n))
-    return line[(line.index(word) + 1) % len(line)]
-
-
 def _is_address(value: str) -> bool:
     """Whether ``value`` is an IP address, and not a time or names in code such as ``a::b``."""
     try:
@@ -172,15 +182,30 @@ def _is_address(value: str) -> bool:
     return any(c.isdigit() for c in value) or len(value.replace("::", ":").split(":")) > 2
 
 
-def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
+def _end_of_name(text: str, m: re.Match, given: dict[str, list[str]]) -> int:
+    """Where the person ends whose first name is ``m``, or 0 if that is no given name."""
+    name, end = m["name"], 0
+    while name.split("-")[0] in given and (more := NEXT_NAME.match(text, end or m.end())):
+        name, end = more[1], more.end()
+    return end
+
+
+def replace_entities(text: str, key: bytes,
+                     given_names: tuple[str, ...] = GIVEN_NAMES) -> tuple[str, list[dict]]:
     """``text`` with surrogates, and each one's kind, place in the new text and value."""
+    given = _by_name(given_names)
     out, done, size, found = [], 0, 0, []
     for m in PATTERN.finditer(text):
         kind, value = m.lastgroup, m[m.lastgroup]
         start, end = m.span(kind)
+        if kind == "name":
+            end = _end_of_name(text, m, given) if start >= done else 0
+            if not end:
+                continue
+            value = text[start:end]
         if kind == "date" or kind in ("ip", "ipv6") and not _is_address(value):
             continue
-        new = surrogate(kind, value, key)
+        new = surrogate(kind, value, key, given_names)
         out += [text[done:start], new]
         size += start - done
         found.append({"kind": {"titled": "name", "ipv6": "ip"}.get(kind, kind), "start": size,
@@ -198,16 +223,18 @@ _ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 
 
 def replace_personal_data(docs: DataFrame, key: bytes | None = None, text_col: str = "text",
-                          entities_col: str | None = "entities") -> DataFrame:
+                          entities_col: str | None = "entities",
+                          given_names: Iterable[str] = GIVEN_NAMES) -> DataFrame:
     """``docs`` with surrogates in ``text_col`` and their list in ``entities_col``.
 
     Replaced are mail and IP addresses, phone, card and account numbers, passwords, keys and
-    tokens, and persons named with a title or a known given name. ``key`` (up to 64 bytes)
+    tokens, and persons named with a title or one of ``given_names`` before another name. These are
+    lines of names, one line for each gender and script; about 1,400 names are built in. ``key`` (up to 64 bytes)
     decides the surrogates; without one, each call takes a new secret key, so that its surrogates
     can't be linked to those of another. Null and other texts stay as they are, with an empty
     list. A column named like ``entities_col`` is replaced; None adds no list.
     """
-    key = key or secrets.token_bytes(32)
+    key, names = key or secrets.token_bytes(32), tuple(given_names)
     docs = docs.drop(entities_col) if entities_col else docs
     schema = T.StructType([*docs.schema.fields, *([T.StructField(entities_col, ENTITIES)]
                                                   if entities_col else [])])
@@ -220,7 +247,7 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, text_col: s
                 new, lists = texts.to_pylist(), [[]] * len(texts)
                 for i, text in enumerate(new):
                     if text:
-                        new[i], lists[i] = replace_entities(text, key)
+                        new[i], lists[i] = replace_entities(text, key, names)
                 columns = [*part.columns[:at], pa.array(new, texts.type), *part.columns[at + 1:],
                            *([pa.array(lists, _ARROW)] if entities_col else [])]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
