@@ -113,6 +113,27 @@ def test_author_of_quote(spark):
     assert all(0 < r.confidence <= 1 for r in rows)
 
 
+def test_likely_labels_match_brute_force(spark):
+    train = [(f"a{i}", ["the", "sea", f"x{i % 3}"], "a") for i in range(6)]
+    train += [(f"b{i}", ["the", f"y{i}"], "b") for i in range(9)] + [("c", ["rare"], "c")]
+    query = [("q1", ["the", "sea"]), ("q2", ["new"]), ("q3", []), ("q4", ["sea"]), ("q5", ["rare", "the", "new"])]
+    rate = {w: sum(w in d[1] for d in train) / len(train) for d in train for w in d[1]}
+    got = text_models.most_likely_labels(
+        spark.createDataFrame(train, "doc string, w array<string>, label string"),
+        spark.createDataFrame(query, "doc string, w array<string>"), "label", mu=2.0, part_size=4)
+    got = {r.doc: r for r in got.collect()}
+    assert len(got) == len(query)
+    for doc, words in query:
+        p = {}
+        for y in "abc":
+            own = [d[1] for d in train if d[2] == y]
+            p[y] = len(own) / len(train) * math.prod(
+                (sum(w in d for d in own) + 2 * rate[w]) / (len(own) + 2) / rate[w] for w in words if w in rate)
+        best = max(p, key=p.get)
+        assert got[doc].label == best
+        assert got[doc].confidence == pytest.approx(p[best] / sum(p.values()))
+
+
 def test_quote_topics(spark):
     d = sf_dir("sf0.01")
     topics = jobs.quote_topics(spark, d)
