@@ -134,6 +134,14 @@ def test_likely_labels_match_brute_force(spark):
         assert got[doc].confidence == pytest.approx(p[best] / sum(p.values()))
 
 
+def test_every_quote_with_words_has_a_topic(spark):
+    # No two share a word, apart from one that all have.
+    quotes = spark.createDataFrame([(i, f"the word{i}") for i in range(30)] + [(30, "the")],
+                                   "quote_id long, quote_text string")
+    rows = text_models.quote_topics(quotes, k=3).collect()
+    assert len(rows) == 31 and all(r.topic_weight > 0.34 and r.top_terms for r in rows)
+
+
 def test_quote_topics(spark):
     d = sf_dir("sf0.01")
     topics = jobs.quote_topics(spark, d)
