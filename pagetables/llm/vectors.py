@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 
 def is_finite(vector: str) -> Column:
@@ -18,8 +19,9 @@ def is_finite(vector: str) -> Column:
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str, *others: str) -> DataFrame:
     """``id``, ``vector`` and ``others`` of the rows whose vector ``is_finite``."""
-    return (df.select(F.col(id_col).cast("long").alias("id"),
-                      F.col(vector_col).cast("array<double>").alias("vector"), *others)
+    kind = "array<float>" if df.schema[vector_col].dataType == ArrayType(FloatType()) else "array<double>"
+    return (df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"),
+                      *others)
             .where(is_finite("vector")))
 
 
@@ -28,4 +30,4 @@ def as_table(column: pa.Array) -> np.ndarray:
     sizes = np.asarray(pc.list_value_length(column), np.int64)
     if len(sizes) and (sizes != sizes[0]).any():
         raise ValueError(f"vectors of different lengths: {sizes.min()} and {sizes.max()}")
-    return np.asarray(column.flatten()).reshape(len(sizes), sizes[0] if len(sizes) else 0)
+    return np.asarray(column.flatten(), np.float64).reshape(len(sizes), sizes[0] if len(sizes) else 0)
