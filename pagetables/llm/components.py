@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_briefly(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """The same, and a function that deletes the table after its last use."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+
+    def forget() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), forget
+
+
 def _closer(edges: DataFrame, onto_smaller: bool) -> DataFrame:
     """Link the neighbours of each node to the smallest node around it.
 
@@ -42,12 +57,15 @@ def components(pairs: DataFrame) -> DataFrame:
     logarithm of the longest path. No group is gathered in one task; Spark splits the joins of
     nodes with many neighbours. Pairs with a null are left out.
     """
-    edges = stored(pairs.where("a != b").select(F.greatest("a", "b").alias("u"),
-                                                F.least("a", "b").alias("v")).distinct(), "edges")
+    edges, forget = stored_briefly(
+        pairs.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct(), "edges")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = state
-        edges = stored(_closer(_closer(edges, False), True), "edges")
+        closer, forget_closer = stored_briefly(_closer(_closer(edges, False), True), "edges")
+        forget()
+        edges, forget = closer, forget_closer

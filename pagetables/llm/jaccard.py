@@ -4,8 +4,9 @@ Candidates come from prefixes. All shingles have one order, rare before frequent
 overlap enough differ in few shingles, so among the first ones of either there must be some that
 both have. A rare shingle is an index key by itself. Frequent shingles would put too many
 documents under one key, so they are indexed in pairs: the prefix is extended until two similar
-sets must share a rare shingle or two frequent ones of the same class. Candidates are then
-compared in full.
+sets must share a rare shingle or two frequent ones of the same class. The smaller of two similar
+sets lacks fewer shingles than the larger one may, so its key must be from a shorter prefix.
+Candidates are then compared in full.
 
 Links are wanted only as groups. Under each key every document is first compared with one, and
 only documents that are still in different groups are compared with each other.
@@ -13,6 +14,7 @@ only documents that are still in different groups are compared with each other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm.components import components, stored
+from pagetables.llm.components import components, stored, stored_briefly
 from pagetables.llm.tasks import map_batches
 from pagetables.llm.text_hashes import Texts, distinct, mix, windows
 from pagetables.llm.token_ids import chunks
@@ -77,17 +79,16 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, of which any set with at least ``percent`` similarity shares one.
+def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int, spare: int) -> np.ndarray:
+    """Keys of a set, of which a set with at least ``percent`` similarity shares one.
 
-    ``tokens`` come in the common order, the ``frequent`` ones last. A similar set lacks at most
+    ``tokens`` come in the common order, the ``frequent`` ones last. The other set lacks at most
     ``spare`` of them. Each rare token of the prefix, and each frequent one after the first of its
     class, takes away one way to avoid a common key; the prefix ends when over ``spare`` are
     gone. Classes follow the set's size, so that a small set can reach that number too and a
     large one has few pairs; sets near a limit are indexed for the sizes on both sides.
     """
     n = len(tokens)
-    spare = n * (100 - percent) // 100
     rare = n - int(frequent.sum())
     if rare > spare:
         return tokens[:spare + 1]
@@ -116,6 +117,7 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
 def index_documents(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """For each document: number of shingles, identity of its set, index keys, and a summary.
 
+    ``keys`` find similar sets that are no smaller, and with ``more_keys`` also smaller ones.
     ``parity`` has a bit for each of 512 classes of shingles: whether their number is odd. Sets
     differ in at least as many shingles as parities.
     """
@@ -135,21 +137,26 @@ def index_documents(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     frequent = n[order] > many
                     classes = (tokens & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64)
                     parity = np.packbits(np.bincount(classes, minlength=64 * PARITY_WORDS) & 1 == 1)
-                    rows.append((len(tokens), int(mix(tokens ^ _PAIR).sum(dtype=np.uint64)),
-                                 int(len(tokens) - frequent.sum()), parity.view("<i8"),
-                                 index_keys(tokens[order], frequent, percent).view(np.int64)))
-                n, same, rare, parity, keys = zip(*rows)
+                    size = len(tokens)
+                    few, many_keys = (index_keys(tokens[order], frequent, percent, spare) for spare in (
+                        size * (100 - percent) // (100 + percent), size * (100 - percent) // 100))
+                    rows.append((size, int(mix(tokens ^ _PAIR).sum(dtype=np.uint64)),
+                                 int(size - frequent.sum()), parity.view("<i8"), few.view(np.int64),
+                                 np.setdiff1d(many_keys, few).view(np.int64)))
+                n, same, rare, parity, keys, more_keys = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array(n, pa.int64()),
                      pa.array(np.array(same, np.uint64).view(np.int64)), pa.array(rare, pa.int32()),
-                     pa.array(parity, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["id", "n", "content", "rare", "parity", "keys"])
+                     *(pa.array(x, pa.list_(pa.int64())) for x in (parity, keys, more_keys))],
+                    names=["id", "n", "content", "rare", "parity", "keys", "more_keys"])
 
     return stored(map_batches(texts, describe, "id long, n long, content long, rare int, "
-                              "parity array<long>, keys array<long>"), "shingles")
+                              "parity array<long>, keys array<long>, more_keys array<long>"),
+                  "shingles")
 
 
-def _whole_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+def _whole_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame,
+                words: int) -> tuple[DataFrame, Callable[[], None]]:
     """The shingles of the documents whose ids are ``wanted``.
 
     A filter of fixed size on the ids keeps most other texts from being cut up and shuffled.
@@ -175,9 +182,10 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame, words: in
                      pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))],
                     names=["id", "content", "tokens"])
 
-    return stored(map_batches(texts, sets, "id long, content long, tokens array<long>")
-                  .join(wanted.join(nodes, "id").select("id", "content"), ["id", "content"])
-                  .dropDuplicates(["id"]).select("id", "tokens"), "tokens")
+    return stored_briefly(
+        map_batches(texts, sets, "id long, content long, tokens array<long>")
+        .join(wanted.join(nodes, "id").select("id", "content"), ["id", "content"])
+        .dropDuplicates(["id"]).select("id", "tokens"), "tokens")
 
 
 def _may_be_similar(percent: int, parities: list[tuple[str, str]]):
@@ -191,22 +199,34 @@ def _may_be_similar(percent: int, parities: list[tuple[str, str]]):
             & (apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)))
 
 
-def _compare(pairs: DataFrame, nodes: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of documents that are similar, by their whole sets."""
+def _compare(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
+             percent: int) -> DataFrame | None:
+    """The ``pairs`` (a, b) of documents that are similar, by their whole sets; None if none is likely.
+
+    Only documents of pairs that sizes and parities leave have their texts cut up again.
+    """
     marks = nodes.select("id", "n", "parity")
-    pairs = (pairs.join(marks.toDF("a", "n", "parity"), "a")
-             .join(marks.toDF("b", "other_n", "other_parity"), "b")
-             .where(_may_be_similar(percent, [(f"parity[{i}]", f"other_parity[{i}]")
-                                              for i in range(PARITY_WORDS)]))
-             .select("a", "b"))
+    likely, forget_likely = stored_briefly(
+        pairs.join(marks.toDF("a", "n", "parity"), "a")
+        .join(marks.toDF("b", "other_n", "other_parity"), "b")
+        .where(_may_be_similar(percent, [(f"parity[{i}]", f"other_parity[{i}]")
+                                         for i in range(PARITY_WORDS)]))
+        .select("a", "b"), "likely")
+    if likely.isEmpty():
+        return None
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    tokens, forget_tokens = _whole_sets(texts, nodes, wanted, words)
     common = F.size(F.array_intersect("x", "y"))
-    return stored(
-        pairs.join(tokens.toDF("b", "y"), "b").join(tokens.toDF("a", "x"), "a")
+    links = stored(
+        likely.join(tokens.toDF("b", "y"), "b").join(tokens.toDF("a", "x"), "a")
         .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"),
         "links")
+    forget_likely()
+    forget_tokens()
+    return links
 
 
-def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
+def _join_groups(members: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
                  percent: int) -> DataFrame:
     """Compare documents under the same ``key`` until every link between groups is found.
 
@@ -231,20 +251,21 @@ def _join_groups(members: DataFrame, nodes: DataFrame, tokens: DataFrame,
             (pairs,) = apart.groupBy("key").count().agg(
                 F.sum(F.col("count").cast("double") ** 2 / 2)).first()
             last = last or (pairs or 0) <= PAIRS_A_MEMBER * total
-        marks = ("id", "component", "n", "parity", "more_parity")
+        marks = ("id", "component", "n", "short", "parity", "more_parity")
         one = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in marks))
         if not last:
             one = apart.groupBy("key").agg(
                 F.min(F.struct(order.alias("order"), *(F.col(c).alias(f"other_{c}") for c in marks)))
                 .alias("one")).select("key", "one.*")
         pairs = (apart.join(one, "key").where("component != other_component")
+                 .where("(short or n > other_n) and (other_short or other_n > n)")
                  .where(_may_be_similar(percent, [("parity", "other_parity"),
                                                   ("more_parity", "other_more_parity")]))
                  .where("id < other_id" if last else "id != other_id")
                  .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
                  .distinct())
-        found = _compare(pairs, nodes, tokens, percent)
-        n_found = found.count()
+        found = _compare(pairs, nodes, texts, words, percent)
+        n_found = found.count() if found else 0
         most = max(most, n_found)
         if n_found:
             links = links.union(found)
@@ -272,20 +293,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     nodes = stored(marks.where("n > 0 and id is not null").groupBy("content").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("parity").alias("parity")), "sets")
 
-    keys = (marks.where("n > 0 and id is not null")
-            .select(F.explode("keys").alias("key"), "content", "rare"))
-    met = (keys.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-           .where("low < high").select("key"))
+    worded = marks.where("n > 0 and id is not null")
+    keys = (worded.select(F.explode("keys").alias("key"), "content", "rare", F.lit(True).alias("short"))
+            .union(worded.select(F.explode("more_keys"), "content", "rare", F.lit(False))))
+    met = (keys.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"),
+                                   F.max("short").alias("any"))
+           .where("low < high and any").select("key"))
     # The parities of 128 wider classes go along with every key, all 512 wait for likely pairs.
     halves = [F.col("parity")[i].bitwiseXOR(F.col("parity")[i + 2]).bitwiseXOR(F.col("parity")[i + 4])
               .bitwiseXOR(F.col("parity")[i + 6]) for i in range(2)]
     members = stored(
         keys.join(met, "key").distinct().join(nodes, "content")
-        .select("key", "id", "rare", "n", halves[0].alias("parity"), halves[1].alias("more_parity")),
+        .select("key", "id", "rare", "short", "n", halves[0].alias("parity"), halves[1].alias("more_parity")),
         "members")
 
-    tokens = _whole_sets(texts, nodes, members.select("id").distinct(), words)
-    groups = _join_groups(members, nodes, tokens, percent)
+    groups = _join_groups(members, nodes, texts, words, percent)
 
     first = nodes.select("content", F.col("id").alias("node")).join(groups, "node", "left").select(
         "content", F.coalesce("component", "node").alias("component"))
