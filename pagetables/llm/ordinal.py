@@ -23,6 +23,7 @@ from pagetables.llm.text_hashes import Texts, mix
 from pagetables.llm.token_ids import chunks
 
 SLOT_BITS = 20
+CHUNK_BYTES = 1_000_000
 
 
 def text_features(column: pa.Array, lower: bool) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -103,21 +104,25 @@ def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades:
 
 
 def graded_sample(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: int, lower: bool,
-                  id_col: str, text_col: str) -> tuple[np.ndarray, ...]:
+                  id_col: str, text_col: str, least_texts: int = 3) -> tuple[np.ndarray, ...]:
     """Features of at most ``per_grade`` rated documents of each grade, for ``fit_grades``.
 
     ``ratings`` has ``id`` and ``grade``. The documents with the smallest hashes of their ids are
-    taken. Each stands for its share of all ratings of its grade.
+    taken. Each stands for its share of all ratings of its grade. Features that fewer than
+    ``least_texts`` of them have are left out; most parts of words are that rare, and one or two
+    texts don't show what they mean. Without any rated document this is an error.
     """
     ratings = ratings.where("id is not null and grade is not null")
     counts = dict(ratings.groupBy("grade").count().collect())
+    if not counts:
+        raise ValueError("there are no ratings to learn from")
     chosen = reduce(DataFrame.union, [
         ratings.where(F.col("grade") == g).orderBy(F.xxhash64("id"), "id").limit(per_grade)
         for g in range(grades)])
 
     def features(batches):
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 slots, rows, n = text_features(part["text"], lower)
                 keys, times = np.unique(np.concatenate(
                     [rows.astype(np.int64) << SLOT_BITS | s for s in slots]), return_counts=True)
@@ -134,14 +139,13 @@ def graded_sample(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: i
              .join(F.broadcast(chosen), "id").select("text", F.col("grade").cast("int")))
     found = map_batches(rated, features, "grade int, slots binary, values binary").toArrow()
     grade = np.asarray(found["grade"], np.int64)
-    # Most parts of words occur in one or two texts; they go before the rest is put together.
     seen = np.zeros(1 << SLOT_BITS, np.int32)
     for x in found["slots"]:
         seen[np.frombuffer(x.as_buffer(), "<i4")] += 1
     slots, values = [], []
     for x, v in zip(found["slots"], found["values"]):
         x, v = np.frombuffer(x.as_buffer(), "<i4"), np.frombuffer(v.as_buffer(), "<f4")
-        slots.append(x[common := seen[x] > 2])
+        slots.append(x[common := seen[x] >= least_texts])
         values.append(v[common])
     del found
     taken = np.bincount(grade, minlength=grades)
@@ -157,7 +161,7 @@ def score_grades(docs: DataFrame, model: OrdinalModel, expected: str, tail: str,
 
     def score(batches):
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 tails = shared.value.tails(part["text"])
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(tails.sum(1)), pa.array(tails[:, 0])],

@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm.ordinal import OrdinalModel, fit_grades, graded_sample, score_grades
+from pagetables.llm.ordinal import (CHUNK_BYTES, OrdinalModel, fit_grades, graded_sample,
+                                    score_grades)
 from pagetables.llm.tasks import map_batches
 from pagetables.llm.token_ids import chunks
 
@@ -19,6 +20,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_grade: int = 4000,
     """Learn from at most ``per_grade`` documents of each grade.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1; null toxic counts as 0).
+    Without a rated document there is nothing to learn, which is an error.
     """
     ratings = labels.select(
         F.col("doc_id").alias("id"),
@@ -47,7 +49,7 @@ def drop_low_quality(docs: DataFrame, model: OrdinalModel, least: float = 0.5,
 
     def good(batches):
         for batch in batches:
-            for part in chunks(batch, text_col):
+            for part in chunks(batch, text_col, CHUNK_BYTES):
                 yield part.filter(pa.array(shared.value.tails(part[text_col])[:, 0] >= least))
 
     return map_batches(docs, good, docs.schema)
