@@ -291,11 +291,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     marks = index_documents(texts, words, percent)
     # One document stands for all with the same set.
     nodes = stored(marks.where("n > 0 and id is not null").groupBy("content").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("parity").alias("parity")), "sets")
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"),
+        F.first("parity").alias("parity")), "sets")
 
     worded = marks.where("n > 0 and id is not null")
-    keys = (worded.select(F.explode("keys").alias("key"), "content", "rare", F.lit(True).alias("short"))
-            .union(worded.select(F.explode("more_keys"), "content", "rare", F.lit(False))))
+    # Dealt out by key once, for the search of shared keys and for the join with them.
+    keys = (worded.select(F.explode("keys").alias("key"), "content", F.lit(True).alias("short"))
+            .union(worded.select(F.explode("more_keys"), "content", F.lit(False))).repartition("key"))
     met = (keys.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"),
                                    F.max("short").alias("any"))
            .where("low < high and any").select("key"))
