@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pagetables.functions import urls
 from pagetables.operators import clean as clean_ops
-from pagetables.operators import extract, graph, history, pagination, reports, runs, sketches, text_models
+from pagetables.operators import (discovery, extract, graph, history, masters, pagination, reports, runs,
+                                  sketches, text_models)
 from pagetables.operators import normalize as norm
 from pagetables import schemas
 from pagetables.plans import flows
@@ -178,6 +179,12 @@ def unreached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagination.unreached_pages(cur, _walks(spark, data_dir, cur))
 
 
+def start_url_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = _current_pages(spark, data_dir)
+    starts = tables.start_urls(spark, data_dir).select(F.col("url").alias("start_url"))
+    return pagination.start_url_contribution(starts, _walks(spark, data_dir, cur), cur)
+
+
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.quote_pages(spark, data_dir)
     links = extract.next_links(extract.current_parsed(pages))
@@ -377,9 +384,32 @@ def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_of_quote(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.raw_quotes(spark, data_dir)
-    return text_models.author_of_quote(raw, clean_ops.clean_records(raw))
+    return text_models.author_of_quote(tables.raw_quotes(spark, data_dir))
+
+
+def author_of_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_models.author_of_quote_accuracy(tables.raw_quotes(spark, data_dir))
 
 
 def quote_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_models.quote_topics(quotes_table(spark, data_dir))
+
+
+def quote_topics_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the topics of ``quote_topics`` bring together quotes with common words."""
+    quotes = quotes_table(spark, data_dir)
+    return text_models.topic_coherence(quotes, text_models.quote_topics(quotes))
+
+
+# Finding and merging quotes
+
+def quote_search(spark: SparkSession, data_dir: str, phrase: str = "love life") -> DataFrame:
+    return discovery.search_quotes(quotes_table(spark, data_dir), phrase)
+
+
+def related_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.related_authors(_clean(spark, data_dir))
+
+
+def master_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masters.master_quotes(tables.raw_quotes(spark, data_dir))

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetables.functions.text import trim_spaces
 from pagetables.session import materialize
 
 
@@ -122,3 +123,27 @@ def unreached_pages(current: DataFrame, walks: DataFrame) -> DataFrame:
     return (current.join(walks.select("url").distinct(), "url", "left_anti")
             .select("url", "page_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"),
                     F.col("block_count").cast("long").alias("blocks")))
+
+
+def start_url_contribution(starts: DataFrame, walks: DataFrame, current: DataFrame) -> DataFrame:
+    """What each start URL's walk brings: pages, quotes, and quotes that it alone or first has.
+
+    ``current`` has ``url``, ``fetched_at`` and the parsed ``blocks`` of each available page. A
+    quote is a distinct trimmed text and author. ``exclusive_quotes`` are on no other walk.
+    ``first_quotes`` are those whose earliest fetch is this walk's; equal times go to the start URL
+    first in byte order. Every quote is some walk's first, so they add up to all quotes.
+    """
+    blocks = current.select("url", "fetched_at", F.explode("blocks").alias("b")).select(
+        "url", "fetched_at", trim_spaces("b.quote_text").alias("quote_text"),
+        trim_spaces("b.author").alias("author")).where("quote_text != '' and author != ''")
+    found = materialize(walks.join(blocks, "url").groupBy("start_url", "quote_text", "author")
+                        .agg(F.min("fetched_at").alias("fetched_at")))
+    owned = (found.groupBy("quote_text", "author")
+             .agg(F.min(F.struct("fetched_at", "start_url")).alias("first"), F.count("*").alias("walks"))
+             .groupBy("first.start_url")
+             .agg(F.count("*").alias("first_quotes"), F.count_if(F.col("walks") == 1).alias("exclusive_quotes")))
+    out = starts.select("start_url").distinct()
+    for part in (walks.groupBy("start_url").agg(F.count("*").alias("pages")),
+                 found.groupBy("start_url").agg(F.count("*").alias("quotes")), owned):
+        out = out.join(part, "start_url", "left")
+    return out.fillna(0).select("start_url", "pages", "quotes", "exclusive_quotes", "first_quotes")

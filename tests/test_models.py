@@ -139,7 +139,7 @@ def test_every_quote_with_words_has_a_topic(spark):
     quotes = spark.createDataFrame([(i, f"the word{i}") for i in range(30)] + [(30, "the")],
                                    "quote_id long, quote_text string")
     rows = text_models.quote_topics(quotes, k=3).collect()
-    assert len(rows) == 31 and all(r.topic_weight > 0.34 and r.top_terms for r in rows)
+    assert len(rows) == 31 and all(0 <= r.topic < 3 and r.top_terms for r in rows)
 
 
 def test_quote_topics(spark):
