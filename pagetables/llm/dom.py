@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -39,6 +40,7 @@ class Page(HTMLParser):
         self.nodes = [Node("html", (), -1)]
         self.blocks: list[tuple[int, str, int]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
+        self._opened: Counter[str] = Counter()
         self._text: list[str] = []
         self._links = self._hidden = self._linked = 0
         self.feed(html)
@@ -71,6 +73,7 @@ class Page(HTMLParser):
         if tag in VOID or tag in INLINE:
             if tag not in VOID:
                 self._open.append((tag, -1))
+                self._opened[tag] += 1
                 self._links += tag == "a"
             return
         self._end_block()
@@ -86,6 +89,7 @@ class Page(HTMLParser):
             words = words.replace(mark, " ")
         self.nodes.append(Node(tag, tuple(words.split()), parent))
         self._open.append((tag, len(self.nodes) - 1))
+        self._opened[tag] += 1
         self._hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag, attrs):
@@ -93,11 +97,14 @@ class Page(HTMLParser):
 
     def _close_from(self, at: int) -> None:
         for tag, _ in self._open[at:]:
+            self._opened[tag] -= 1
             self._links -= tag == "a"
             self._hidden -= tag in HIDDEN
         del self._open[at:]
 
     def handle_endtag(self, tag):
+        if not self._opened[tag]:
+            return
         at = next((k for k in range(len(self._open) - 1, 0, -1) if self._open[k][0] == tag), 0)
         if at:
             if any(n >= 0 for _, n in self._open[at:]):

@@ -10,12 +10,14 @@ import random
 #: Names that pages give to the element around the article.
 ARTICLE = """article content main post entry story body text page single news blog article-body
     post-content entry-content main-content story-body page-content""".split()
+#: Names within an article, which say nothing about its end.
+NEUTRAL = "intro lead wrap inner text-block columns read-more section-2 figure quote highlight box".split()
 #: The other parts of a page: their own element, if HTML has one, and usual names.
 PARTS = {
     "menu": ("nav", "menu nav navbar navigation main-menu breadcrumb breadcrumbs links topnav toc"),
     "header": ("header", "header masthead top site-header logo branding topbar"),
     "footer": ("footer", "footer bottom site-footer copyright legal colophon imprint"),
-    "sidebar": ("aside", "sidebar aside related widget widgets recommended popular trending secondary more"),
+    "sidebar": ("aside", "sidebar aside related widget widgets recommended popular trending secondary"),
     "notice": ("div", "notice cookie cookies consent cookie-banner alert gdpr popup modal overlay banner"),
     "advert": ("div", "ad ads advert advertisement adverts sponsor sponsored promo promotion adbox"),
     "form": ("form", "form search newsletter subscribe signup login contact-form searchform"),
@@ -30,7 +32,8 @@ def _words(r: random.Random, low: int, high: int) -> str:
 
 def _open(r: random.Random, own: str, names: list[str]) -> tuple[str, str]:
     tag = own if r.random() < 0.5 else "div"
-    name = "" if tag != "div" and r.random() < 0.6 else f' {r.choice(("class", "id"))}="{r.choice(names)}"'
+    # A section may be anything, so only its name tells what it is.
+    name = "" if tag not in ("div", "section") and r.random() < 0.6 else f' {r.choice(("class", "id"))}="{r.choice(names)}"'
     return f"<{tag}{name}>", f"</{tag}>"
 
 
@@ -57,24 +60,54 @@ def labelled_page(seed: int) -> tuple[str, set[str]]:
     def block(tag: str, low: int, high: int) -> str:
         text = _words(r, low, high)
         content.add(text)
-        return f"<{tag}>{text}</{tag}>"
+        return f"<{tag}>{text}</{tag.split()[0]}>"
 
-    inner = [block("h1", 1, 14)] if r.random() < 0.8 else []
-    for _ in range(r.randint(1, 14)):
+    def link(tag: str) -> str:
+        text = _words(r, 1, 12)
+        content.add(text)
+        return f"<{tag}><a href=/x>{text}</a></{tag}>"
+
+    def piece() -> str:
         kind = r.random()
+        if kind < 0.66:
+            return block("p", 1, 150)
+        if kind < 0.74:
+            return block(r.choice(("h2", "h3")), 1, 9)
         if kind < 0.8:
-            inner.append(block("p", 1, 150))
-        elif kind < 0.88:
-            inner.append(block(r.choice(("h2", "h3")), 1, 9))
-        elif kind < 0.94:
-            inner.append("<ul>" + "".join(block("li", 1, 30) for _ in range(r.randint(2, 6))) + "</ul>")
-        else:
-            inner.append(block(r.choice(("blockquote", "pre", "figcaption", "td")), 2, 50))
+            return "<ul>" + "".join(link("li") if r.random() < 0.15 else block("li", 1, 30)
+                                    for _ in range(r.randint(2, 6))) + "</ul>"
+        if kind < 0.86:
+            rows = ("".join(block(r.choice(("td", "td", "th")), 1, 6) for _ in range(3)) for _ in range(r.randint(1, 5)))
+            return "<table><tr>" + "<tr>".join(rows) + "</table>"
+        if kind < 0.91:
+            return link("p")
+        if kind < 0.95:
+            return block(r.choice(("div", f"div class={r.choice(NEUTRAL)}")), 1, 60)
+        return block(r.choice(("blockquote", "pre", "figcaption", "dd")), 2, 50)
+
+    def nested(depth: int) -> list[str]:
+        """Some pieces, with groups of them in plain or neutrally named elements."""
+        out = []
+        for _ in range(r.randint(1, 12) if not depth else r.randint(1, 5)):
+            if depth < 3 and r.random() < 0.12:
+                tag = r.choice(("section", "div"))
+                name = f" class={r.choice(NEUTRAL)}" if r.random() < 0.4 else ""
+                out.append(f"<{tag}{name}>{''.join(nested(depth + 1))}</{tag}>")
+            else:
+                out.append(piece())
+        return out
+
+    inner = ([block("h1", 1, 14)] if r.random() < 0.8 else []) + nested(0)
     for kind in ("advert", "share", "form", "comments", "notice", "sidebar"):
         if r.random() < 0.15:
             inner.insert(r.randint(1, len(inner)), _part(r, kind))
-    start, end = _open(r, r.choice(("article", "main")), ARTICLE)
-    article = start + "".join(inner) + end
+    article, layout = "".join(inner), r.random()
+    if layout < 0.6:
+        start, end = _open(r, r.choice(("article", "main")), ARTICLE)
+        article = start + article + end
+    elif layout < 0.85:
+        tags = r.choices(("div", "div", "section", "main"), k=r.randint(1, 4))
+        article = "".join(f"<{t}>" for t in tags) + article + "".join(f"</{t}>" for t in reversed(tags))
     if r.random() < 0.3:
         start, end = _open(r, "main", ["container", "wrapper", "layout", "row"])
         article = start + article + (_part(r, "sidebar") if r.random() < 0.5 else "") + end

@@ -31,14 +31,17 @@ IMPLIED = frozenset("li dt dd tr td th tbody thead option".split())
 
 def _evidence(page: Page) -> list[list[str]]:
     """What speaks for or against each element of ``page``."""
+    sizes = [sum(len(page.blocks[b][1]) for b in n.blocks) for n in page.nodes]
+    within, linked = sizes.copy(), [sum(page.blocks[b][2] for b in n.blocks) for n in page.nodes]
+    for i in range(len(page.nodes) - 1, 0, -1):
+        within[page.nodes[i].parent] += within[i]
+        linked[page.nodes[i].parent] += linked[i]
     out = []
-    for node in page.nodes:
-        size = sum(len(page.blocks[b][1]) for b in node.blocks)
-        links = sum(page.blocks[b][2] for b in node.blocks)
+    for node, size, text, links in zip(page.nodes, sizes, within, linked):
         found = {f"name {n}" for w in node.words for n in NAMES if n == w or len(n) > 3 and n in w}
-        out.append([f"size {min(len(str(size)), 4) if size else 0}", *sorted(found)]
+        out.append([f"size {min(len(str(size)), 4) if size else 0}", *(sorted(found) or [f"no name {node.tag}"])]
                    + [f"tag {node.tag}"] * (node.tag not in IMPLIED)
-                   + [f"links {2 * links > size}"] * bool(size))
+                   + [f"links {2 * links > text} {node.tag}"] * bool(text))
     return out
 
 
