@@ -28,12 +28,30 @@ from pagetables.llm.tasks import map_batches
 from pagetables.llm.token_ids import chunks
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
-CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-           "áéíóúàèäöüâêîôû", "ÁÉÍÓÚÀÈÄÖÜÂÊÎÔÛ", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
-           "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ")
+_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
+            "áéíóúàèäöüâêîôû", "ÁÉÍÓÚÀÈÄÖÜÂÊÎÔÛ", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
+            "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ")
+
+
+def _script(first: int, last: int, fits: Callable[[str], bool] = str.isalpha) -> str:
+    """The letters of a range that are in no class yet."""
+    return "".join(c for c in map(chr, range(first, last + 1)) if fits(c) and c not in "".join(_LETTERS))
+
+
+#: After letters chosen by hand come other Latin and Cyrillic ones, Greek, Armenian, Hebrew, Arabic,
+#: Devanagari, Thai, Georgian, Japanese, Chinese and Korean.
+CLASSES = ("0123456789", *_LETTERS, *(
+    _script(first, last, fits) for first, last in ((0xC0, 0x17F), (0x370, 0x3FF), (0x400, 0x52F), (0x531, 0x587))
+    for fits in (str.islower, str.isupper)), *(_script(*ends) for ends in (
+        (0x5D0, 0x5EA), (0x620, 0x64A), (0x904, 0x939), (0xE01, 0xE2E), (0x10D0, 0x10FA), (0x3041, 0x3096),
+        (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))))
 _CLASS = {c: k for k, chars in enumerate(CLASSES) for c in chars}
 _PLAIN = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
 _NAME = rf"(?:[A-Z]['’])?{_PLAIN}(?:-{_PLAIN})*"
+#: After a given name these make a place or thing of it.
+NO_SURNAMES = frozenset("""Airport Avenue Bay Beach Bridge Castle Cathedral Church City College County Court
+    Falls Gardens Hall Hospital Hotel House Island Islands Italy Lake Museum Palace Park Peak Place Railway River Road
+    School Square Station Street Texas Theatre Tower University Valley Virginia""".split())
 #: What can stand between the names of a person.
 _LINK = r"(?:(?:[A-ZА-Я]\.|von|van|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|ter|zu) )*"
 NEXT_NAME = re.compile(rf" {_LINK}({_NAME})")
@@ -55,18 +73,22 @@ PHONE = "|".join((
     rf"(?:\+|00(?!\d{{11}}))[1-9](?:{_GAP}\d){{7,14}}(?!\d)",
     # 0171 1234567, (030) 123 456 78, 01711234567
     rf"(?=\(0\d{{1,4}}\)|0\d{{1,4}}[ /-]|0[1-9]\d{{8}})\(?0(?:{_WIDE_GAP}\d){{8,11}}(?!\d)",
-    # 612 345 678
-    rf"(?!{_CARD})(?=(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]\d{{2,5}}){{2}})\(?\d(?:{_WIDE_GAP}\d){{8,14}}(?!\d)"))
+    # (22) 555 12 34, 612 345 678
+    rf"(?!{_CARD})(?=\(\d{{2,4}}\)(?:[ .-]\d{{2,5}}){{2}})\(\d(?:{_WIDE_GAP}\d){{8,14}}(?!\d)",
+    rf"(?<!\d )[6-9]\d\d[ .-]\d{{3}}[ .-]\d{{3}}(?!{_GAP}\d)"))
 #: All kinds start at the start of a word, and none with a plain lower-case word before a space,
 #: unless "=" or ":" follows. Passing over other places first makes the search several times faster.
-PATTERN = re.compile(r"(?<![A-Za-z0-9])(?![a-z]{1,31}[ ,\n][^\s=:])(?:" + "|".join((
-    r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
+PATTERN = re.compile(r"(?<![A-Za-z0-9])(?!(?!bearer )[a-z]{1,31}[ ,\n][^\s=:])(?:" + "|".join((
+    r"(?P<email>(?<!\w)[^\W_][\w.%+-]*@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})",
+    r"\b(?i:bearer) (?P<bearer>[A-Za-z0-9._~+/-]{16,}=*)",
+    r"\b(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|AIza|[rs]k[_-](?:live|test|proj|ant)[_-]|sk-)(?P<token>[\w-]{16,})",
     r"(?:\b(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?)(?P<secret>[^\s\"']{6,})",
     r"\b(?P<key_id>(?:AKIA|ASIA)[0-9A-Z]{16}|[0-9a-f]{32,128})\b",
     rf"(?<![\d.])(?P<ip>{_IP})",
     r"(?<![\w:.])(?P<ipv6>[0-9A-Fa-f]{0,4}:(?:[0-9A-Fa-f]{0,4}:){1,6}"
     r"(?:(?:\d{1,3}\.){3}\d{1,3}|[0-9A-Fa-f]{1,4}|(?<=::)))(?!\w|:\w)",
     rf"(?<!\d[-./])(?P<date>{_DATE})",
+    r"\b(?P<isbn>(?i:ISBN)(?:-1[03])?:? ?\d[\d -]{8,15}[\dX]|97[89](?:-\d{1,7}){3}-\d)\b",
     r"\b(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
     rf"(?<![\w+])(?<!\d[-./,])(?P<phone>{PHONE})",
     rf"(?<![\d+])(?P<card>{_CARD})",
@@ -128,7 +150,10 @@ def disguise(value: str, key: bytes, use: str) -> str:
 
 
 def _until(step: Callable[[str], str], value: str, fits: Callable[[str], bool]) -> str:
-    """Walk along the permutation to the next value that ``fits``, as the first one does."""
+    """Walk along the permutation to the next value that ``fits``, as the first one must.
+
+    Then no two values end at the same one.
+    """
     new = step(value)
     while not fits(new):
         new = step(new)
@@ -140,18 +165,29 @@ def luhn(number: str) -> bool:
     return sum(digits[::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0
 
 
+def _other_name(name: str, key: bytes, given: dict[str, str]) -> str:
+    """Another name in the same letter case; SMITH and Smith stay the same person."""
+    if name.islower():
+        return name
+    plain = name if name in given else name.capitalize()
+    new = given.get(plain) or _until(lambda v: disguise(v, key, "family"), plain, lambda v: v not in given)
+    if name == plain:
+        return new
+    if name.isupper():
+        return new.upper()
+    return "".join(c.upper() if old.isupper() else c for c, old in zip(new, name)) + new[len(name):]
+
+
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, key: bytes, given_names: tuple[str, ...] = GIVEN_NAMES) -> str:
     """The replacement of ``value``; never the value itself unless it has nothing to change."""
     if kind in ("name", "titled"):
-        given = _exchange(given_names, key)
-        return re.sub(r"[^\W\d_]+", lambda m: m[0] if m[0].islower() else given.get(m[0]) or _until(
-            lambda v: disguise(v, key, "family"), m[0], lambda v: v not in given), value)
+        return re.sub(r"[^\W\d_]+", lambda m: _other_name(m[0], key, _exchange(given_names, key)), value)
     if kind == "ip":
         number = _until(lambda v: str(permute(int(v), (65536, 65536), key, kind)),
                         str(int(ipaddress.IPv4Address(value))),
                         lambda v: ipaddress.IPv4Address(int(v)).is_global
-                        or not ipaddress.IPv4Address(value).is_global)
+                        == ipaddress.IPv4Address(value).is_global)
         return str(ipaddress.IPv4Address(int(number)))
     if kind == "ipv6":
         network, rest = divmod(int(ipaddress.IPv6Address(value)), 1 << 112)
@@ -168,9 +204,8 @@ def surrogate(kind: str, value: str, key: bytes, given_names: tuple[str, ...] =
         number = permute(int(value, 16), (16 ** (len(value) - half), 16 ** half), key, "hex")
         return f"{number:0{len(value)}x}"
     start, rest = value[:fixed], value[fixed:]
-    checked = kind == "card" and luhn(value)
     return start + _until(lambda v: disguise(v, key, kind + start), rest,
-                          lambda v: not checked or luhn(start + v))
+                          lambda v: kind != "card" or luhn(start + v) == luhn(value))
 
 
 def _is_address(value: str) -> bool:
@@ -186,6 +221,8 @@ def _end_of_name(text: str, m: re.Match, given: dict[str, list[str]]) -> int:
     """Where the person ends whose first name is ``m``, or 0 if that is no given name."""
     name, end = m["name"], 0
     while name.split("-")[0] in given and (more := NEXT_NAME.match(text, end or m.end())):
+        if more[1] in NO_SURNAMES:
+            return end
         name, end = more[1], more.end()
     return end
 
@@ -203,12 +240,13 @@ def replace_entities(text: str, key: bytes,
             if not end:
                 continue
             value = text[start:end]
-        if kind == "date" or kind in ("ip", "ipv6") and not _is_address(value):
+        if (kind in ("date", "isbn") or kind in ("ip", "ipv6") and not _is_address(value)
+                or kind == "card" and not value.isdigit() and not luhn(value)):
             continue
         new = surrogate(kind, value, key, given_names)
         out += [text[done:start], new]
         size += start - done
-        found.append({"kind": {"titled": "name", "ipv6": "ip"}.get(kind, kind), "start": size,
+        found.append({"kind": {"titled": "name", "ipv6": "ip", "bearer": "secret", "token": "secret"}.get(kind, kind), "start": size,
                       "end": size + len(new), "surrogate": new})
         size += len(new)
         done = end
