@@ -20,6 +20,8 @@ from pagetables.llm.text_hashes import Texts, distinct
 from pagetables.llm.token_ids import chunks
 
 Q = 8
+#: The search needs some 80 bytes of memory for each byte of text.
+CHUNK_BYTES = 1_000_000
 _PLAIN = np.full(256, 32, np.uint8)
 for _low, _high, _to in ((48, 58, 48), (97, 123, 97), (65, 91, 97), (128, 256, 128)):
     _PLAIN[_low:_high] = np.arange(_to, _to + _high - _low)
@@ -191,7 +193,7 @@ def _finder(spark: SparkSession, passages: Passages):
 
     def find(batches):
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 rows = []
                 for row, item, start, end, edits in shared.value.find(part["text"]):
                     text = part["text"][row].as_py().encode()
@@ -214,7 +216,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 10,
 
         def clean(batches, shared=shared):
             for batch in batches:
-                for part in chunks(batch, text_col):
+                for part in chunks(batch, text_col, CHUNK_BYTES):
                     kept = np.ones(part.num_rows, bool)
                     kept[[row for row, *_ in shared.value.find(part[text_col])]] = False
                     yield part.filter(pa.array(kept))

@@ -63,28 +63,31 @@ def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades:
     """Fit by adaptive gradient steps over batches of texts; returns the model and each text's x . w.
 
     Text i has the next ``sizes[i]`` of ``slots`` and ``values``, grade ``grades[i]`` from 0 and
-    the weight ``costs[i]``. Each of the ``rounds`` sees all texts once.
+    the weight ``costs[i]``. Each of the ``rounds`` sees all texts once, in ``batches`` of
+    neighbours, so texts should come in mixed order.
     """
     used = np.flatnonzero(np.bincount(slots, minlength=1 << SLOT_BITS))
     place = np.zeros(1 << SLOT_BITS, np.int32)
     place[used] = np.arange(len(used))
     slots, n = place[slots], len(sizes)
-    rows = np.repeat(np.arange(n, dtype=np.int32), sizes)
     top = max(1, int(grades.max(initial=0)))
     share = np.clip((costs[:, None] * (grades[:, None] > np.arange(top))).sum(0)
                     / max(costs.sum(), 1e-9), 1e-3, 1 - 1e-3)
     thresholds, weights = np.log((1 - share) / share), np.zeros(len(used))
     steps, threshold_steps = np.full(len(used), 1e-10), np.full(top, 1e-10)
-    parts = []
-    for k in range(min(batches, n)):
-        own = rows % batches == k
-        some = np.arange(k, n, batches)
-        parts.append((slots[own], values[own], rows[own] // batches, grades[some],
-                      costs[some] / costs.sum() * batches))
+    ends, bounds = np.append(0, np.cumsum(sizes)), np.linspace(0, n, min(batches, n) + 1).astype(int)
+    parts = [(slice(ends[a], ends[b]), slice(a, b)) for a, b in zip(bounds, bounds[1:])]
+
+    def scores(features: slice, texts: slice) -> tuple[np.ndarray, ...]:
+        row = np.repeat(np.arange(texts.stop - texts.start), sizes[texts])
+        slot, value = slots[features], values[features]
+        return slot, value, row, np.bincount(row, weights[slot] * value, minlength=texts.stop - texts.start)
+
     for _ in range(rounds):
-        for slot, value, row, grade, cost in parts:
+        for features, texts in parts:
+            slot, value, row, z = scores(features, texts)
+            grade, cost = grades[texts], costs[texts] / costs.sum() * batches
             at = np.arange(len(grade))
-            z = np.bincount(row, weights[slot] * value, minlength=len(at))
             tail = np.hstack([np.ones((len(at), 1)), 1 / (1 + np.exp(thresholds - z[:, None])),
                               np.zeros((len(at), 1))])
             p = np.maximum(tail[at, grade] - tail[at, grade + 1], 1e-9)
@@ -99,8 +102,7 @@ def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades:
             thresholds = np.maximum.accumulate(thresholds - 0.3 * gt / np.sqrt(threshold_steps))
     full = np.zeros(1 << SLOT_BITS, np.float32)
     full[used] = weights
-    return (OrdinalModel(full, thresholds, lower),
-            np.bincount(rows, weights[slots] * values, minlength=n))
+    return OrdinalModel(full, thresholds, lower), np.concatenate([np.empty(0), *(scores(*p)[3] for p in parts)])
 
 
 def graded_sample(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: int, lower: bool,
@@ -148,6 +150,8 @@ def graded_sample(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: i
         slots.append(x[common := seen[x] >= least_texts])
         values.append(v[common])
     del found
+    order = np.random.default_rng(0).permutation(len(slots))
+    slots, values, grade = [slots[i] for i in order], [values[i] for i in order], grade[order]
     taken = np.bincount(grade, minlength=grades)
     costs = np.array([counts.get(g, 0) / max(1, taken[g]) for g in range(grades)])[grade]
     return (np.concatenate([np.empty(0, "<i4"), *slots]), np.concatenate([np.empty(0, "<f4"), *values]),

@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     def cut(batches):
         memo = word_memo(tokenizer.value)
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", 2_000_000):
                 ids, sizes = with_end_ids(*memo.encode(part["text"]), end_id)
                 n = -(-sizes // capacity)
                 row = np.repeat(np.arange(len(sizes)), n)
