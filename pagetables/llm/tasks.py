@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,7 +34,23 @@ def ship_package(spark: SparkSession) -> None:
     context._pagetables_shipped = True
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
-    """``mapInArrow`` with this package at hand in the tasks."""
+    """``mapInArrow`` with this package at hand in the tasks.
+
+    Python workers wait for further tasks, so at the end of one they give freed memory back to the
+    system, where the executor's joins and sorts may need it.
+    """
+    def run(batches):
+        try:
+            yield from function(batches)
+        finally:
+            _release_memory()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
