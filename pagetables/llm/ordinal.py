@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagetables.llm.tasks import map_batches
+from pagetables.llm.tasks import map_batches, release_memory
 from pagetables.llm.text_hashes import Texts, mix
 from pagetables.llm.token_ids import chunks
 
@@ -161,6 +161,7 @@ def graded_sample(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: i
 def score_grades(docs: DataFrame, model: OrdinalModel, expected: str, tail: str, id_col: str,
                  text_col: str) -> DataFrame:
     """``doc_id``, the expected grade and P(grade > 0) of every whole text; null is empty."""
+    release_memory()  # the sample that the model was fitted to is gone
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetables.llm.ordinal import (CHUNK_BYTES, OrdinalModel, fit_grades, graded_sample,
                                     score_grades)
-from pagetables.llm.tasks import map_batches
+from pagetables.llm.tasks import map_batches, release_memory
 from pagetables.llm.token_ids import chunks
 
 #: 0: not worth training on; 1: well written but abusive; 2: good.
@@ -45,6 +45,7 @@ def classify_quality(docs: DataFrame, model: OrdinalModel, least: float = 0.5,
 def drop_low_quality(docs: DataFrame, model: OrdinalModel, least: float = 0.5,
                      text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``classify_quality`` keeps, with all their columns."""
+    release_memory()  # the sample that the model was fitted to is gone
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def good(batches):

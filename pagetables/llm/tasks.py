@@ -34,7 +34,8 @@ def ship_package(spark: SparkSession) -> None:
     context._pagetables_shipped = True
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
+    """Give memory that Python and Arrow have freed back to the system."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
@@ -50,7 +51,7 @@ def map_batches(df: DataFrame, function: Callable, schema: str | T.StructType) -
         try:
             yield from function(batches)
         finally:
-            _release_memory()
+            release_memory()
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
