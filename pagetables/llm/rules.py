@@ -116,10 +116,15 @@ def few_letters(texts: Texts) -> np.ndarray:
 
 
 def odd_word_length(texts: Texts) -> np.ndarray:
-    """Words have under 2 or over 20 bytes on average, as in glued text or lists of letters."""
-    spaces = _per_text(texts, (texts.data <= 32))
-    size, words = np.diff(texts.offsets) - spaces, _word_counts(texts)
-    return (size < 2 * words) | (size > 20 * words)
+    """Words have under 2 or over 20 characters on average, as in lists of letters or glued text.
+
+    Characters of three bytes or more, such as Chinese ones, may be whole words and need no
+    spaces. So they count twice for the lower limit and not at all for the upper one.
+    """
+    wide = _per_text(texts, texts.data >= 0xE0)
+    size = _per_text(texts, (texts.data > 32) & ((texts.data & 0xC0) != 0x80))
+    words = _word_counts(texts)
+    return (size + wide < 2 * words) | (size - wide > 20 * words)
 
 
 def _word_counts(texts: Texts) -> np.ndarray:
