@@ -2,7 +2,7 @@
 
 A text is the vector of its letter trigrams, hashed to 4096 slots, weighed by inverse document
 frequency and normalised. The vectors of each language's sample are clustered, and a text gets
-the language of the centroid with the largest cosine.
+the language of the centroid with the largest cosine; of equal ones, the first language's.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetables.llm.tasks import map_batches
@@ -102,40 +102,51 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     return centroids
 
 
-def fit_centroids(labelled: DataFrame, per_language: int = 1500, clusters: int = 3) -> Centroids:
+def fit_centroids(labelled: DataFrame, per_language: int = 1000, clusters: int = 3) -> Centroids:
     """Learn from ``labelled`` (``id``, ``text``, ``lang``), of which no value is null.
 
     Document frequencies count all its texts. Centroids come from at most ``per_language`` texts
-    of each language, those with the smallest hashes of their ids. The cosine that all but one in
-    200 of a centroid's own texts exceed is the limit for its rejections.
+    of each language, those with the smallest hashes of their ids; up to 1000, Spark limits them
+    in each task before the shuffle. Each language is clustered in a task of its own. The cosine
+    that all but one in 200 of a centroid's own texts exceed is the limit for its rejections.
     """
     frequencies, n = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + frequencies)).astype(np.float32) + 1
-    languages, vectors, least = [], [], []
 
     def count(batches):
         for part in _parts(batches):
-            counts = trigram_counts(part["text"]).astype("<u2")
+            counts = trigram_counts(part["text"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([c.tobytes() for c in counts], pa.binary())], names=["counts"])
-
-    for (lang,) in labelled.select("lang").distinct().orderBy("lang").collect():
-        own = labelled.where(F.col("lang") == lang)
-        ids = own.select("id").orderBy(F.xxhash64("id"), "id").limit(per_language)
-        found = map_batches(own.join(F.broadcast(ids), "id", "left_semi").select("text"), count,
-                            "counts binary").toArrow()["counts"].to_pylist()
-        own_vectors = _vectors(np.frombuffer(b"".join(found), "<u2").reshape(-1, SLOTS)
-                               .astype(np.float32), idf)
-        centroids = _cluster(own_vectors, clusters)
-        cosines = own_vectors @ centroids.T
+                [part["id"], part["lang"], pa.array([c.tobytes() for c in counts], pa.binary())],
+                names=["id", "lang", "counts"])
+
+    def cluster(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float32).reshape(-1, SLOTS)
+        vectors = _vectors(counts, idf)
+        centroids = _cluster(vectors, clusters)
+        cosines = vectors @ centroids.T
         of = cosines.argmax(1)
-        languages += [lang] * len(centroids)
-        vectors.append(centroids)
-        least += [np.quantile(c, 0.005) if len(c := cosines[of == k, k]) else 0.0
-                  for k in range(len(centroids))]
-    if not languages:
+        least = [np.quantile(c, 0.005) if len(c := cosines[of == k, k]) else 0.0
+                 for k in range(len(centroids))]
+        return pa.table({"lang": [table["lang"][0].as_py()] * len(centroids),
+                         "place": pa.array(range(len(centroids)), pa.int32()),
+                         "vector": pa.array([c.astype(np.float32).tobytes() for c in centroids], pa.binary()),
+                         "least": pa.array(least, pa.float64())})
+
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = (labelled.select("id", "lang").withColumn("place", F.row_number().over(by_hash))
+              .where(F.col("place") <= per_language).select("id", "lang"))
+    sample = labelled.join(F.broadcast(chosen), ["id", "lang"], "left_semi").select("id", "lang", "text")
+    found = (map_batches(sample, count, sample.select("id", "lang").schema.add("counts", "binary"))
+             .dropDuplicates(["id", "lang"])
+             .groupBy("lang").applyInArrow(cluster, "lang string, place int, vector binary, least double")
+             .orderBy("lang", "place").collect())
+    if not found:
         return Centroids([NO_LETTER], np.zeros((1, SLOTS), np.float32), idf, np.ones(1))
-    return Centroids(languages, np.concatenate(vectors), idf, np.array(least))
+    return Centroids([c.lang for c in found],
+                     np.stack([np.frombuffer(c.vector, np.float32) for c in found]), idf,
+                     np.array([c.least for c in found]))
 
 
 def predict_languages(docs: DataFrame, model: Centroids, id_col: str = "doc_id",
