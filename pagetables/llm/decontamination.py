@@ -25,6 +25,9 @@ CHUNK_BYTES = 1_000_000
 _PLAIN = np.full(256, 32, np.uint8)
 for _low, _high, _to in ((48, 58, 48), (97, 123, 97), (65, 91, 97), (128, 256, 128)):
     _PLAIN[_low:_high] = np.arange(_to, _to + _high - _low)
+#: What stands around the letters and digits of an item.
+_MARKS = "".join(chr(c) for c in range(128) if _PLAIN[c] == 32)
+FAR = 1 << 29
 HIT = "doc_id long, item_id long, start long, end long, edits int"
 
 
@@ -57,33 +60,71 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return eight[at], at
 
 
-def _last_row(pattern: np.ndarray, window: np.ndarray, anywhere: bool) -> np.ndarray:
-    """Fewest edits from ``pattern`` to what ends at each place of ``window``.
+def _edges(texts: Texts) -> np.ndarray:
+    """Whether a passage may begin or end before each byte, and after the last.
 
-    It begins at any place, or else at the first.
+    Not inside a character, nor between two letters or digits of ASCII. Other scripts may write
+    without spaces.
     """
-    steps = np.arange(len(window) + 1)
-    row = np.zeros(len(window) + 1, np.int64) if anywhere else steps.copy()
-    for c in pattern:
-        new = row + 1
-        np.minimum(new[1:], row[:-1] + (window != c), out=new[1:])
+    edges = np.ones(len(texts.data) + 1, bool)
+    in_word = (texts.data < 128) & (texts.data != 32)
+    edges[1:-1] = ~(in_word[:-1] & in_word[1:])
+    edges[:-1] &= (texts.data & 0xC0) != 0x80
+    edges[texts.offsets] = True
+    return edges
+
+
+def _band(pattern: np.ndarray, window: np.ndarray, costs: np.ndarray, low: int) -> np.ndarray:
+    """Fewest edits from ``pattern`` to what ends at each place of a band of diagonals.
+
+    ``costs`` are those of beginning at the places from ``low`` on, which may be negative. The
+    result is for the places from ``low + len(pattern)`` on.
+    """
+    before, width = max(0, -low), len(costs)
+    padded = np.zeros(before + max(len(window), len(pattern) + low + width), np.uint8)
+    padded[before:before + len(window)] = window
+    steps = np.arange(width, dtype=np.int32)
+    row = np.minimum.accumulate(costs.astype(np.int32) - steps) + steps
+    for at, c in enumerate(pattern, before + low):
+        new = row + (padded[at:at + width] != c)
+        np.minimum(new[:-1], row[1:] + 1, out=new[:-1])
         row = np.minimum.accumulate(new - steps) + steps
     return row
 
 
-def align(pattern: np.ndarray, window: np.ndarray, most: int) -> tuple[int, int, int] | None:
-    """Fewest edits of ``pattern`` anywhere in ``window``, and start and end of that place.
+def align(pattern: np.ndarray, window: np.ndarray, edges: np.ndarray, most: int,
+          low: int, high: int) -> tuple[int, int, int] | None:
+    """Fewest edits of ``pattern`` in ``window``, and start and end of that place.
 
-    None if it takes over ``most`` edits.
+    It begins and ends at ``edges`` and stays on the diagonals from ``low`` to ``high``. None if
+    it takes over ``most`` edits.
     """
-    if (start := window.tobytes().find(pattern.tobytes())) >= 0:
-        return 0, start, start + len(pattern)
-    row = _last_row(pattern, window, True)
-    end = int(np.argmin(row))
-    if row[end] > most:
+    size, text, exact = len(pattern), window.tobytes(), pattern.tobytes()
+    start = text.find(exact)
+    while start >= 0:
+        if edges[start] and edges[start + size]:
+            return 0, start, start + size
+        start = text.find(exact, start + 1)
+    if not most:
         return None
-    back = _last_row(pattern[::-1], window[:end][::-1], False)
-    return int(row[end]), end - int(np.argmin(back)), end
+
+    def at_edges(first: int, n: int, edges: np.ndarray) -> np.ndarray:
+        places = np.arange(first, first + n)
+        inside = (places >= 0) & (places < len(edges))
+        return inside & edges[np.where(inside, places, 0)]
+
+    width = high - low + 1
+    row = _band(pattern, window, np.where(at_edges(low, width, edges), 0, FAR), low)
+    row[~at_edges(low + size, width, edges)] = FAR
+    best = int(np.argmin(row))
+    edits, end = int(row[best]), low + size + best
+    if edits > most:
+        return None
+    begin = np.full(2 * edits + 1, FAR)
+    begin[edits] = 0
+    back = _band(pattern[::-1], window[:end][::-1], begin, -edits)
+    back[~at_edges(size - edits, len(back), edges[:end + 1][::-1])] = FAR
+    return edits, end - (size - edits + int(np.argmin(back))), end
 
 
 class Passages:
@@ -91,10 +132,10 @@ class Passages:
 
     def __init__(self, ids: list[int], texts: list[str], percent: int):
         self.ids = np.array(ids, np.int64)
-        self.texts = plain(pa.array([t.strip() for t in texts], pa.string()))[0]
+        self.texts = plain(pa.array([t.strip(_MARKS) for t in texts], pa.string()))[0]
         self.sizes = np.diff(self.texts.offsets)
         # Fewer edits where an item is so short that its q-grams could all be gone.
-        self.edits = np.minimum(self.sizes * percent // 100, self.sizes // Q - 1)
+        self.edits = np.maximum(np.minimum(self.sizes * percent // 100, self.sizes // Q - 1), 0)
         self.least = self.sizes + 1 - Q * (self.edits + 1)
         grams, at = _grams(self.texts)
         order = np.argsort(grams, kind="stable")
@@ -103,11 +144,35 @@ class Passages:
         self.place = at - self.texts.offsets[self.item]
         self.known = np.zeros(1 << 22, bool)
         self.known[self._slot(self.grams)] = True
+        short = np.flatnonzero((self.sizes < Q) & (self.sizes > 0))
+        self.short = {int(size): short[self.sizes[short] == size] for size in set(self.sizes[short])}
 
     @staticmethod
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype(np.int64)
 
+    def _find_short(self, texts: Texts, edges: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, start and end of each item of fewer than 8 bytes that stands there exactly."""
+        padded = np.append(texts.data, np.zeros(Q, np.uint8))
+        begins = np.flatnonzero(edges[:-1])
+        for size, items in self.short.items():
+            def number(data: np.ndarray, at: np.ndarray, size: int = size) -> np.ndarray:
+                return sum(data[at + k].astype(np.uint64) << np.uint64(8 * k) for k in range(size))
+
+            wanted = number(self.texts.data, self.texts.offsets[items])
+            order = np.argsort(wanted, kind="stable")
+            wanted, items = wanted[order], items[order]
+            at = begins[edges[np.minimum(begins + size, len(texts.data))]]
+            values = number(padded, at)
+            low = np.searchsorted(wanted, values, "left")
+            high = np.searchsorted(wanted, values, "right")
+            for hit in np.flatnonzero(high > low).tolist():
+                start = int(at[hit])
+                row = int(np.searchsorted(texts.offsets, start, "right")) - 1
+                if start + size <= texts.offsets[row + 1]:
+                    for i in items[low[hit]:high[hit]].tolist():
+                        yield row, i, start, start + size
+
     def find(self, column: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first and last byte + 1 and edits of each passage in the texts."""
         texts, origin = plain(column)
@@ -134,6 +199,11 @@ class Passages:
         row, band = np.divmod(keys, bands)
         likely = np.flatnonzero(counts >= self.least[item])
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        if self.short or len(likely):
+            edges = _edges(texts)
+        if self.short:
+            for r, i, start, end in self._find_short(texts, edges):
+                found.setdefault((r, i), []).append((start, end, 0))
         for r, b, i in zip(row[likely].tolist(), band[likely].tolist(), item[likely].tolist()):
             k, m = int(self.edits[i]), int(self.sizes[i])
             pattern = self.texts.data[self.texts.offsets[i]:self.texts.offsets[i + 1]]
@@ -143,7 +213,8 @@ class Passages:
             known = found.setdefault((r, i), [])
             if stop - begin < m - k or any(begin <= x and y <= stop for x, y, _ in known):
                 continue
-            if place := align(pattern, texts.data[begin:stop], k):
+            if place := align(pattern, texts.data[begin:stop], edges[begin:stop + 1], k,
+                              first - k - begin, first + 3 * k + 1 - begin):
                 edits, start, end = place
                 if not any(x < begin + end and begin + start < y for x, y, _ in known):
                     known.append((begin + start, begin + end, edits))
@@ -152,14 +223,14 @@ class Passages:
 
 
 def blocks(benchmark: DataFrame, percent: int, id_col: str, text_col: str,
-           characters: int = 2_000_000) -> Iterator[Passages]:
+           least_letters: int, characters: int = 2_000_000) -> Iterator[Passages]:
     """The benchmark in blocks of bounded size, so that one at a time can go to all tasks.
 
-    Null texts and those with fewer than 8 letters or digits are left out.
+    Null texts and those with fewer than ``least_letters`` letters or digits are left out.
     """
     ids, texts, size = [], [], 0
     items = (benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-             .where(F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]", "")) >= Q))
+             .where(F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]", "")) >= least_letters))
     for item in items.toLocalIterator():
         if size and size + len(item.text) > characters:
             yield Passages(ids, texts, percent)
@@ -178,12 +249,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 10,
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (code points, end excluded) and
     ``edits``. Documents without a passage, null texts among them, have no row; a passage that
-    occurs twice has two. Items that are equal are all reported. Each block of the benchmark is
+    occurs twice has two. Passages begin and end with whole words; what an edit adds to a word is
+    an edit as well. Items of fewer than 8 bytes must occur exactly, and those without a letter or
+    digit are never found. Items that are equal are all reported. Each block of the benchmark is
     held against all documents.
     """
     columns = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = docs.sparkSession.createDataFrame([], HIT)
-    for passages in blocks(benchmark, percent, item_col, item_text_col):
+    for passages in blocks(benchmark, percent, item_col, item_text_col, 1):
         found = found.union(map_batches(columns, _finder(docs.sparkSession, passages), HIT))
     return found
 
@@ -209,9 +282,13 @@ def _finder(spark: SparkSession, passages: Passages):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 10,
                       text_col: str = "text", item_col: str = "item_id",
-                      item_text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without a passage of the benchmark, with all their columns."""
-    for passages in blocks(benchmark, percent, item_col, item_text_col):
+                      item_text_col: str = "text", least_letters: int = 8) -> DataFrame:
+    """The rows of ``docs`` without a passage of the benchmark, with all their columns.
+
+    Items of fewer than ``least_letters`` letters or digits, such as the answer "Paris", stand in
+    clean documents as well and condemn none.
+    """
+    for passages in blocks(benchmark, percent, item_col, item_text_col, least_letters):
         shared = docs.sparkSession.sparkContext.broadcast(passages)
 
         def clean(batches, shared=shared):
