@@ -21,7 +21,7 @@ from pagetables.llm.token_ids import chunks
 
 Q = 8
 #: The search needs some 80 bytes of memory for each byte of text.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 _PLAIN = np.full(256, 32, np.uint8)
 for _low, _high, _to in ((48, 58, 48), (97, 123, 97), (65, 91, 97), (128, 256, 128)):
     _PLAIN[_low:_high] = np.arange(_to, _to + _high - _low)

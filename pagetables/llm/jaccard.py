@@ -27,7 +27,7 @@ from pagetables.llm.tasks import map_batches
 from pagetables.llm.text_hashes import Texts, distinct, mix, windows
 from pagetables.llm.token_ids import chunks
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 COUNT_BITS = 19
 FILTER_BITS = 23
 PARITY_WORDS = 8

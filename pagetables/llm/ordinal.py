@@ -23,7 +23,7 @@ from pagetables.llm.text_hashes import Texts, mix
 from pagetables.llm.token_ids import chunks
 
 SLOT_BITS = 20
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 
 
 def text_features(column: pa.Array, lower: bool) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:

@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     def cut(batches):
         memo = word_memo(tokenizer.value)
         for batch in batches:
-            for part in chunks(batch, "text", 2_000_000):
+            for part in chunks(batch, "text", 1_000_000):
                 ids, sizes = with_end_ids(*memo.encode(part["text"]), end_id)
                 n = -(-sizes // capacity)
                 row = np.repeat(np.arange(len(sizes)), n)
@@ -51,6 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
                      pa.array(start), pa.array(np.minimum(capacity, sizes[row] - start)),
                      binary_slices(ids, begins, len(ids))],
                     names=["doc_id", "piece", "start", "length", "ids"])
+        memo.forget()  # the worker may go on with tasks of other kinds, which need the memory
 
     return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"),
                                    F.col(text_col).alias("text")), cut, PIECES)

@@ -58,9 +58,10 @@ class WordMemo:
         self.limit = limit
         self.marks: dict[str, list[int]] = {}
         self.form = self._find_word_form()
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all known words; the next texts' words are learned again."""
         self.words: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.begins = np.empty(0, np.int64)
@@ -143,7 +144,7 @@ class WordMemo:
         coded = flat.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.words) > self.limit:
-            self._forget()
+            self.forget()
         entry = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         if len(new := np.flatnonzero(entry < 0)):
             self._learn(unseen := words[new].tolist())
