@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetables.operators.blocks import Block, compare, packed, products
 from pagetables.session import materialize
 
 
@@ -45,52 +49,38 @@ def search_quotes(quotes: DataFrame, phrase: str, k: int = 10) -> DataFrame:
                        "score")
 
 
-def _similarities(pairs: DataFrame, uses: DataFrame) -> DataFrame:
-    """Cosine of the tag counts of each pair (author, other), and the number of tags both use."""
-    other = uses.select(F.col("author").alias("other"), "tag", F.col("n").alias("m"),
-                        F.col("length").alias("other_length"))
-    return (pairs.join(uses.select("author", "tag", "n", "length"), "author").join(other, ["other", "tag"])
-            .groupBy("author", "other")
-            .agg((F.sum(F.col("n") * F.col("m")) / F.sqrt(F.first("length") * F.first("other_length")))
-                 .alias("similarity"), F.count("*").alias("shared_tags")))
+def _closest(a: Block, b: Block, k: int) -> pa.RecordBatch:
+    """The ``k`` authors of ``b`` most similar to each of ``a``; equal ones in the order of names."""
+    shared = products(a, b, marks=True)
+    own = pc.index_in(a.names, b.names)
+    shared[np.flatnonzero(own.is_valid()), np.asarray(own.drop_null())] = 0
+    alike = products(a, b) / np.sqrt(np.outer(a.weights, b.weights))
+    rounded = np.where(shared > 0, np.round(alike, 12), -1)
+    best = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+    x, y = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+    x, y = x[shared[x, y] > 0], y[shared[x, y] > 0]
+    return pa.RecordBatch.from_arrays(
+        [a.names.take(pa.array(x)), b.names.take(pa.array(y)), pa.array(rounded[x, y]), pa.array(alike[x, y]),
+         pa.array(shared[x, y].astype(np.int64))],
+        names=["author", "related_author", "rounded", "similarity", "shared_tags"])
 
 
 def related_authors(clean: DataFrame, k: int = 5) -> DataFrame:
     """For each author the ``k`` others whose quotes have the most similar tags.
 
-    Authors are compared by the cosine of how many of their quotes have each tag. Comparing all
-    authors of a popular tag would soon mean comparing everyone. So a few likely candidates, close
-    to the author under one of the author's main tags, are compared first, and the k-th best of
-    them sets a bound. An author's most popular tags, as long as they together can't reach that
-    bound, then aren't needed to find anyone better; only authors met under the other tags are
-    compared. No author is missed. Returns author, position, related_author, similarity,
-    shared_tags. Null and empty tags don't count.
+    Authors are compared by the cosine of how many of their quotes have each tag. Popular tags
+    connect nearly everyone, so all authors are compared, block by block, and of each pair of blocks
+    only the best ``k`` for each author are kept. Returns author, position, related_author,
+    similarity, shared_tags. Null and empty tags don't count.
     """
-    counts = (clean.select("author", F.explode("tags").alias("tag")).where("tag != ''")
-              .groupBy("author", "tag").agg(F.count("*").alias("n")))
-    lengths = counts.groupBy("author").agg(F.sum(F.col("n") * F.col("n")).cast("double").alias("length"))
-    popularity = counts.groupBy("tag").agg(F.count("*").alias("authors"))
-    popular_first = Window.partitionBy("author").orderBy(F.desc("authors"), "tag").rowsBetween(
-        Window.unboundedPreceding, 0)
-    main_first = Window.partitionBy("author").orderBy(F.desc("n"), "authors", "tag")
-    uses = materialize(
-        counts.join(lengths, "author").join(popularity, "tag")
-        .withColumn("reach", F.sqrt(F.sum(F.col("n") * F.col("n")).over(popular_first) / F.col("length")))
-        .withColumn("place", F.row_number().over(main_first)))
-
-    alike = Window.partitionBy("tag").orderBy(F.col("n") * F.col("n") / F.col("length"), "author")
-    near = (uses.where("place <= 3")
-            .withColumn("others", F.array(*(F.lag("author", i).over(alike) for i in range(-k, k + 1) if i)))
-            .select("author", F.explode("others").alias("other")).where("other is not null").distinct())
-    bounds = (_similarities(near, uses).groupBy("author")
-              .agg(F.sort_array(F.collect_list("similarity"), asc=False).alias("best"))
-              .select("author", F.get("best", F.lit(k - 1)).alias("bound")))
-    needed = (uses.join(bounds, "author", "left")
-              .where(F.col("reach") >= F.coalesce("bound", F.lit(0.0)) - 1e-9).select("author", "tag"))
-    met = (needed.join(uses.select("tag", F.col("author").alias("other")), "tag")
-           .where("author != other").select("author", "other").distinct())
-    best = Window.partitionBy("author").orderBy(F.desc(F.round("similarity", 12)), "other")
-    return (_similarities(met, uses).withColumn("position", F.row_number().over(best))
-            .where(F.col("position") <= k)
-            .select("author", "position", F.col("other").alias("related_author"), "similarity",
-                    "shared_tags"))
+    counts = materialize(clean.select("author", F.explode("tags").alias("tag")).where("tag != ''")
+                         .groupBy("author", "tag").agg(F.count("*").cast("double").alias("value")))
+    tags = materialize(counts.select("tag").distinct().withColumn("column", F.monotonically_increasing_id()))
+    authors = packed(counts.join(tags, "tag").groupBy(F.col("author").alias("name")).agg(
+        F.sum(F.col("value") * F.col("value")).alias("weight"),
+        F.collect_list(F.struct("column", "value")).alias("entries")))
+    found = compare(authors, authors, lambda a, b: _closest(a, b, k),
+                    "author string, related_author string, rounded double, similarity double, shared_tags long")
+    best = Window.partitionBy("author").orderBy(F.desc("rounded"), "related_author")
+    return (found.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("author", "position", "related_author", "similarity", "shared_tags"))

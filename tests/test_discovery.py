@@ -12,7 +12,7 @@ import pytest
 
 from table_compare import sf_dir
 from pagetables import jobs
-from pagetables.operators import discovery, masters, pagination, text_models
+from pagetables.operators import blocks, discovery, masters, pagination, text_models
 from pagetables.sources import json_files, tables
 
 
@@ -63,6 +63,29 @@ def test_related_authors_miss_nobody(spark, scale):
     assert [r[4] for r in sorted(got)] == pytest.approx([r[4] for r in sorted(want)], abs=1e-11)
 
 
+def test_related_authors_list_no_pairs_of_tags(spark):
+    # All 40 authors have the same 30 tags, so listing what each pair shares takes 46,800 rows.
+    clean = spark.createDataFrame([(f"a{i:02}", [f"t{k}" for k in range(30)]) for i in range(40)],
+                                  "author string, tags array<string>")
+    found = discovery.related_authors(clean)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # the pairs of blocks
+    rows = {(r.author, r.position): (r.related_author, r.shared_tags) for r in found.collect()}
+    assert len(rows) == 200 and set(n for _, n in rows.values()) == {30}
+    assert [rows["a03", k][0] for k in range(1, 6)] == ["a00", "a01", "a02", "a04", "a05"]
+
+
+def test_blocks_multiply_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "WIDTH", 2)
+    rows = {f"r{i}": {c: float(c + i) for c in range(1, 30) if c % (i + 1) == 0} for i in range(9)}
+    df = blocks.packed(spark.createDataFrame([(r, 1.0, list(v.items())) for r, v in rows.items()],
+                       "name string, weight double, entries array<struct<column:long,value:double>>"), size=2)
+    assert df.count() > 1
+    own = [blocks.Block(r.values) for r in df.toArrow()["rows"]]
+    got = {(x, y): p for a in own for b in own for x, line in zip(a.names.to_pylist(), blocks.products(a, b))
+           for y, p in zip(b.names.to_pylist(), line)}
+    assert got == {(x, y): sum(v * w[c] for c, v in rows[x].items() if c in w) for x in rows for y, w in rows.items()}
+
+
 def form(value):
     return " ".join(words(value)) or value
 
