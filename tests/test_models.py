@@ -134,6 +134,17 @@ def test_likely_labels_match_brute_force(spark):
         assert got[doc].confidence == pytest.approx(p[best] / sum(p.values()))
 
 
+def test_labels_that_share_words_are_not_listed(spark):
+    # All 50 labels have the words of all 40 documents: 2,000 pairs, of which only the best are kept.
+    train = spark.createDataFrame([(f"t{i}", ["the", "sea"], f"a{i:02}") for i in range(50)],
+                                  "doc string, w array<string>, label string")
+    query = spark.createDataFrame([(f"q{i}", ["the", "sea"]) for i in range(40)], "doc string, w array<string>")
+    found = text_models.most_likely_labels(train, query, "label")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # the pairs of blocks
+    rows = found.collect()
+    assert len(rows) == 40 and {(r.label, round(r.confidence, 9), r.m) for r in rows} == {("a00", 0.02, 2)}
+
+
 def test_every_quote_with_words_has_a_topic(spark):
     # No two share a word, apart from one that all have.
     quotes = spark.createDataFrame([(i, f"the word{i}") for i in range(30)] + [(30, "the")],
