@@ -34,6 +34,17 @@ def test_survivor_is_smallest_page_and_keeps_only_its_tags(spark):
     assert got == {("x", "a"): (1, ["early"]), ("x", "b"): (None, [])}
 
 
+def test_duplicate_groups_count_without_storing_texts_per_counted_column(spark):
+    rows = [("x", "a", ["b", "c"], 1, "s"), (" x", "a", ["c", "b"], 1, "s"), ("x", "a ", ["b", "c", "b"], None, "s"),
+            ("y", "a", None, 1, "s"), ("y", "a", [], 2, "s"), ("y", "a", [None], 2, "s"), ("y", "a", [""], 2, "s"),
+            ("xa", "b", ["b"], 1, "s"), ("x", "ab", ["b"], 1, "s")]
+    found = clean.duplicate_groups(raw(spark, rows))
+    assert sorted(map(tuple, found.collect())) == [("x", "a", 3, 1, 2, 1), ("y", "a", 4, 1, 3, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert expanded and not any("text" in line or "author" in line for line in expanded)
+
+
 def test_cleaning_is_idempotent(spark):
     rows = [(" x ", "a", ["b", "a", None, "b", ""], 2, "s"), ("y", " b", None, 1, "s")]
     once = clean.clean_records(raw(spark, rows))
